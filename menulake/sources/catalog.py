@@ -33,3 +33,15 @@ def register_lake(spark: SparkSession, data_dir: str, tables=RAW_TABLES) -> None
 def catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Load a registered table by name."""
     return spark.table(name)
+
+
+def register_partitioned(spark: SparkSession, name: str, path: str, columns_ddl: str, partition_col: str) -> None:
+    """Register a partitioned Parquet folder under ``name`` with a declared schema, then load its partitions.
+
+    Declaring the schema lets a table be registered before any rows have landed in it.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING parquet PARTITIONED BY ({partition_col.split()[0]}) "
+              f"LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
