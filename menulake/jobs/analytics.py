@@ -177,3 +177,24 @@ def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present-but-unparseable values per parsed raw column."""
     t = {n: read_table(spark, data_dir, n) for n in ("restaurant_info", "food_items", "reviews")}
     return quality.parse_failure_report(t["restaurant_info"], t["food_items"], t["reviews"])
+
+
+def restaurant_chain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing ids grouped into chains linked by shared names or urls."""
+    from menulake.analytics.chains import chain_clusters
+
+    return chain_clusters(read_table(spark, data_dir, "restaurant_info"))
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different review texts with word 3-gram Jaccard similarity of at least 0.8."""
+    from menulake.operators.similarity import near_duplicate_pairs
+
+    return near_duplicate_pairs(read_table(spark, data_dir, "reviews"), "reviews")
+
+
+def review_term_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of review texts with the number of rated reviews containing them and their mean rating."""
+    from menulake.analytics.terms import review_term_ratings as terms
+
+    return terms(read_table(spark, data_dir, "reviews"))

@@ -34,14 +34,17 @@ def skew_safe_join(
     buckets: int = 32,
     min_rows: int = 100_000,
     max_hot_keys: int = 64,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on one key, salting the hot keys of ``big``.
 
     ``how`` is ``inner`` or ``left`` (every ``big`` row kept).  The salt of a ``big`` row
     is a hash of its whole content, so a retried task reproduces it.  The result has the
-    columns of both sides; key columns keep their own names.
+    columns of both sides; key columns keep their own names.  ``hot`` may pass keys found
+    earlier (for joins repeated in a loop).
     """
-    hot = hot_keys(big, big_key, min_rows, max_hot_keys) if buckets > 1 else []
+    if hot is None:
+        hot = hot_keys(big, big_key, min_rows, max_hot_keys) if buckets > 1 else []
     if not hot:
         return big.join(small, big[big_key] == small[small_key], how)
     is_hot_big = F.col(big_key).isin(hot)
