@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menulake.operators.topk import top_k_per_group
+from menulake.plans.listings import LISTING_CTES
 
 # Price bands of cost for one, as (label, lower bound inclusive, upper bound exclusive).
 PRICE_BANDS = [("under 250", None, 250), ("250-499", 250, 500), ("500-999", 500, 1000), ("1000+", 1000, None)]
@@ -82,3 +83,43 @@ def top_rated_per_city(base: DataFrame, k: int = 10) -> DataFrame:
              F.col("id").asc(), F.col("name").asc(), F.col("url").asc()]
     ranked = top_k_per_group(rows, ["city"], order, k)
     return ranked.select("city", "rank", "id", "name", "stars", "orders_placed")
+
+
+# Reference SQL (DuckDB) over the raw view ``restaurant_info``.
+
+CUISINE_SUMMARY_SQL = f"""
+WITH {LISTING_CTES},
+joined AS (SELECT c.categories AS category, b.* FROM categories c JOIN restaurant_base b ON c.restaurant_id = b.id),
+costs AS (SELECT DISTINCT category, id, cost_for_one FROM joined WHERE cost_for_one IS NOT NULL)
+SELECT j.category,
+  CAST(count(DISTINCT j.id) AS BIGINT) AS n_restaurants,
+  CAST((SELECT avg(cost_for_one) FROM costs c WHERE c.category = j.category) AS DOUBLE) AS avg_cost,
+  CAST(count(DISTINCT CASE WHEN j.discount_id IS NOT NULL THEN j.id END) AS BIGINT) AS with_discount
+FROM joined j GROUP BY j.category
+"""
+
+MARKET_GAPS_SQL = f"""
+WITH {LISTING_CTES},
+tuples AS (SELECT DISTINCT c.categories AS category, b.id, b.cost_for_one, b.orders_placed
+           FROM categories c JOIN restaurant_base b ON c.restaurant_id = b.id),
+banded AS (SELECT *, CASE WHEN cost_for_one < 250 THEN 'under 250' WHEN cost_for_one < 500 THEN '250-499'
+                          WHEN cost_for_one < 1000 THEN '500-999' WHEN cost_for_one >= 1000 THEN '1000+' END AS price_band
+           FROM tuples),
+bands AS (SELECT unnest(['under 250', '250-499', '500-999', '1000+']) AS price_band),
+grid AS (SELECT DISTINCT t.category, b.price_band FROM tuples t, bands b)
+SELECT g.category, g.price_band,
+  CAST(count(DISTINCT x.id) AS BIGINT) AS n_restaurants,
+  CAST(coalesce(sum(coalesce(x.orders_placed, 0)), 0) AS BIGINT) AS total_orders
+FROM grid g LEFT JOIN banded x ON x.category = g.category AND x.price_band = g.price_band
+GROUP BY g.category, g.price_band
+"""
+
+TOP_RATED_PER_CITY_SQL = f"""
+WITH {LISTING_CTES},
+rows AS (SELECT DISTINCT id, name, url, stars, orders_placed FROM restaurant_base
+         WHERE stars IS NOT NULL AND starts_with(url, '/')),
+ranked AS (SELECT split_part(substr(url, 2), '/', 1) AS city, *,
+  row_number() OVER (PARTITION BY split_part(substr(url, 2), '/', 1)
+                     ORDER BY stars DESC, orders_placed DESC NULLS LAST, id, name NULLS FIRST, url) AS rk FROM rows)
+SELECT city, CAST(rk AS INTEGER) AS rank, id, name, stars, orders_placed FROM ranked WHERE rk <= 10
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from menulake.functions.numbers import item_cost
 from menulake.operators.topk import top_k_per_group
+from menulake.plans.menus import MENU_CTES
 
 
 def _bridge(categories: DataFrame) -> DataFrame:
@@ -111,3 +112,59 @@ def open_at_time(restaurants: DataFrame, at: dt.time = dt.time(21, 30)) -> DataF
     )
     rows = restaurants.where(F.col("opening_time").isNotNull() & F.col("closing_time").isNotNull())
     return rows.where(is_open).select("id", "name", "opening_time", "closing_time").distinct()
+
+
+# Reference SQL (DuckDB) over the raw views.
+PRICED_SQL = f"""WITH {MENU_CTES},
+priced AS (SELECT DISTINCT c.categories AS category, i.id AS item_id, i.restaurant_id, i.item_cost
+           FROM items i JOIN categories c ON c.restaurant_id = i.restaurant_id WHERE i.item_cost IS NOT NULL)"""
+
+DISH_PRICE_STATS_SQL = f"""{PRICED_SQL}
+SELECT category, CAST(count(*) AS BIGINT) AS n_dishes, min(CAST(item_cost AS DOUBLE)) AS min_cost,
+  quantile_cont(CAST(item_cost AS DOUBLE), 0.5) AS median_cost, avg(CAST(item_cost AS DOUBLE)) AS mean_cost,
+  max(CAST(item_cost AS DOUBLE)) AS max_cost
+FROM priced GROUP BY category"""
+
+CHEAPEST_DISHES_SQL = f"""WITH {MENU_CTES},
+priced AS (SELECT DISTINCT c.categories AS category, i.id AS item_id, i.restaurant_id, i.item_cost, i.item_name
+           FROM items i JOIN categories c ON c.restaurant_id = i.restaurant_id WHERE i.item_cost IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category
+             ORDER BY item_cost, item_id, restaurant_id, item_name NULLS FIRST) AS rk FROM priced)
+SELECT category, CAST(rk AS INTEGER) AS rank, item_id, restaurant_id, item_name, item_cost FROM ranked WHERE rk <= 5"""
+
+POPULAR_DISHES_SQL = f"""WITH {MENU_CTES},
+served AS (SELECT DISTINCT c.categories AS category, i.item_name, i.restaurant_id
+           FROM items i JOIN categories c ON c.restaurant_id = i.restaurant_id WHERE i.item_name IS NOT NULL),
+orders AS (SELECT DISTINCT id, orders_placed FROM restaurant_base),
+pairs AS (SELECT s.category, s.item_name, s.restaurant_id, o.orders_placed
+          FROM served s LEFT JOIN orders o ON o.id = s.restaurant_id),
+scored AS (SELECT category, item_name, CAST(sum(orders_placed) AS BIGINT) AS score,
+             CAST(count(DISTINCT restaurant_id) AS BIGINT) AS n_restaurants
+           FROM pairs GROUP BY category, item_name HAVING count(orders_placed) > 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY score DESC, item_name) AS rk FROM scored)
+SELECT category, CAST(rk AS INTEGER) AS rank, item_name, score, n_restaurants FROM ranked WHERE rk <= 10"""
+
+VEG_SHARE_SQL = f"""WITH {MENU_CTES}
+SELECT restaurant_id, CAST(count(*) AS BIGINT) AS n_items,
+  CAST(count(*) FILTER (WHERE veg_non_veg = 'veg') AS BIGINT) AS veg_items,
+  CAST(count(*) FILTER (WHERE veg_non_veg = 'non-veg') AS BIGINT) AS non_veg_items,
+  count(*) FILTER (WHERE veg_non_veg = 'veg') / count(*) AS veg_share
+FROM items GROUP BY restaurant_id"""
+
+DISH_PRICE_VARIANTS_SQL = r"""
+WITH p AS (
+  SELECT name, item_name,
+    CASE WHEN regexp_full_match(trim(replace(item_cost, '₹', '')), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+         THEN try_cast(trim(replace(item_cost, '₹', '')) AS FLOAT) END AS cost
+  FROM food_items)
+SELECT name, item_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT cost) AS BIGINT) AS n_prices,
+  min(cost) AS min_cost, max(cost) AS max_cost
+FROM p WHERE name IS NOT NULL AND item_name IS NOT NULL AND cost IS NOT NULL
+GROUP BY name, item_name HAVING count(DISTINCT cost) >= 2"""
+
+OPEN_AT_TIME_SQL = f"""WITH {MENU_CTES},
+r AS (SELECT DISTINCT id, name, opening_time, closing_time,
+        epoch(opening_time) AS o, epoch(closing_time) AS c FROM restaurants
+      WHERE opening_time IS NOT NULL AND closing_time IS NOT NULL)
+SELECT id, name, opening_time, closing_time FROM r
+WHERE (o < c AND o <= 77400 AND 77400 < c) OR (c < o AND (77400 >= o OR 77400 < c)) OR o = c"""

@@ -148,3 +148,44 @@ def parse_failure_report(listings: DataFrame, food_items: DataFrame, reviews: Da
     return out.select(
         "source", "n_rows", "n_present", "n_parsed", failed.alias("n_failed"),
         F.when(F.col("n_present") > 0, failed / F.col("n_present")).alias("fail_share"))
+
+
+# Reference SQL (DuckDB) over the raw views.
+EXACT_REPEATED_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, id, CAST(count(*) AS BIGINT) AS copies FROM {t} GROUP BY ALL HAVING count(*) > 1"
+    .replace("GROUP BY ALL", "GROUP BY " + ", ".join(cols))
+    for t, cols in {
+        "restaurant_info": ["id", "name", "url", "discount", "categories", "cost", "orders_placed", "stars", "timings"],
+        "food_items": ["id", "name", "address", "url", "timings", "no_of_reviews", "delivery_rating", "item_name",
+                       "item_cost", "item_description", "veg_non_veg"],
+        "reviews": ["id"] + REVIEW_CONTENT,
+    }.items())
+
+DEDUP_REVIEWS_SQL = f"""SELECT min(id) AS id, {', '.join(REVIEW_CONTENT)}, CAST(count(*) AS BIGINT) AS copies
+FROM reviews GROUP BY {', '.join(REVIEW_CONTENT)}"""
+
+LATEST_PAGE_PER_URL_SQL = """SELECT url, arg_max(html, fetched_at) AS html, max(fetched_at) AS fetched_at,
+  CAST(count(*) AS BIGINT) AS fetch_count FROM web_pages GROUP BY url"""
+
+SHARED_NAME_FANOUT_SQL = """
+WITH l AS (SELECT name, count(*) AS listings FROM restaurant_info WHERE name IS NOT NULL GROUP BY name),
+m AS (SELECT name, count(*) AS menu_rows FROM food_items WHERE name IS NOT NULL GROUP BY name),
+r AS (SELECT restaurant_name AS name, count(*) AS review_rows FROM reviews WHERE restaurant_name IS NOT NULL
+      GROUP BY restaurant_name)
+SELECT l.name, CAST(listings AS BIGINT) AS listings, CAST(coalesce(menu_rows, 0) AS BIGINT) AS menu_rows,
+  CAST(coalesce(review_rows, 0) AS BIGINT) AS review_rows,
+  CAST(listings * coalesce(menu_rows, 0) AS BIGINT) AS joined_menu_rows,
+  CAST(listings * coalesce(review_rows, 0) AS BIGINT) AS joined_review_rows
+FROM l LEFT JOIN m ON l.name = m.name LEFT JOIN r ON l.name = r.name"""
+
+LATEST_LISTING_PER_URL_SQL = """
+WITH usable AS (SELECT * FROM restaurant_info WHERE url IS NOT NULL AND url <> 'NULL'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY id DESC, name DESC NULLS LAST,
+             discount DESC NULLS LAST, categories DESC NULLS LAST, cost DESC NULLS LAST,
+             orders_placed DESC NULLS LAST, stars DESC NULLS LAST, timings DESC NULLS LAST) AS rk,
+             count(DISTINCT id) OVER (PARTITION BY url) AS scrapes FROM usable)
+SELECT id, name, url, discount, categories, cost, orders_placed, stars, timings, CAST(scrapes AS BIGINT) AS scrapes
+FROM ranked WHERE rk = 1
+UNION ALL
+SELECT DISTINCT id, name, url, discount, categories, cost, orders_placed, stars, timings, CAST(1 AS BIGINT)
+FROM restaurant_info WHERE url IS NULL OR url = 'NULL'"""

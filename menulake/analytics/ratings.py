@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from menulake.functions.dates import review_date_sql
 from menulake.functions.numbers import lenient_float
+from menulake.plans.listings import LISTING_CTES
 
 
 def _rated(curated: DataFrame) -> DataFrame:
@@ -116,3 +118,48 @@ def heavy_hitter_restaurants(reviews: DataFrame, share: float = 0.01) -> DataFra
 def parsed_rating(reviews: DataFrame) -> DataFrame:
     """Raw reviews with ``rating`` (FLOAT), NULL when the text is not a decimal."""
     return reviews.withColumn("rating", lenient_float("ratings"))
+
+
+# Reference SQL (DuckDB) over the raw views; ``curated`` is curated reviews without the pseudonym.
+CURATED_CTES = f"""{LISTING_CTES},
+curated AS (
+  SELECT b.id,
+    CASE WHEN regexp_full_match(trim(r.ratings), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+         THEN try_cast(trim(r.ratings) AS FLOAT) END AS ratings,
+    {review_date_sql('r.timestamp')} AS date
+  FROM reviews r JOIN restaurant_base b ON r.restaurant_name = b.name
+),
+rated AS (SELECT * FROM curated WHERE date IS NOT NULL AND ratings IS NOT NULL)"""
+
+SENTIMENT_BY_MONTH_SQL = f"""WITH {CURATED_CTES}
+SELECT id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n_reviews,
+  count(*) FILTER (WHERE ratings >= 4) / count(*) AS high_share,
+  count(*) FILTER (WHERE ratings > 2 AND ratings < 4) / count(*) AS mid_share,
+  count(*) FILTER (WHERE ratings <= 2) / count(*) AS low_share
+FROM rated GROUP BY id, date_trunc('month', date)"""
+
+REVIEWS_PER_DAY_SQL = f"""WITH {CURATED_CTES}
+SELECT date, CAST(count(*) AS BIGINT) AS n_reviews, CAST(count(DISTINCT id) AS BIGINT) AS n_restaurants,
+  avg(CAST(ratings AS DOUBLE)) AS avg_rating
+FROM curated WHERE date IS NOT NULL GROUP BY date"""
+
+ROLLING_RATING_30D_SQL = f"""WITH {CURATED_CTES},
+daily AS (SELECT id, date, count(*) AS n, sum(CAST(ratings AS DOUBLE)) AS s FROM rated GROUP BY id, date)
+SELECT id, date,
+  CAST(sum(n) OVER w AS BIGINT) AS n_30d, sum(s) OVER w / sum(n) OVER w AS avg_30d
+FROM daily WINDOW w AS (PARTITION BY id ORDER BY date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)"""
+
+MONTHLY_RATING_CHANGE_SQL = f"""WITH {CURATED_CTES},
+m AS (SELECT id, CAST(date_trunc('month', date) AS DATE) AS month, avg(CAST(ratings AS DOUBLE)) AS avg_rating
+      FROM rated GROUP BY id, date_trunc('month', date))
+SELECT id, month, avg_rating, lag(month) OVER w AS prev_month, lag(avg_rating) OVER w AS prev_avg,
+  avg_rating - lag(avg_rating) OVER w AS change
+FROM m WINDOW w AS (PARTITION BY id ORDER BY month)"""
+
+TOP_REVIEWERS_SQL = """
+WITH u AS (SELECT user_name, CAST(count(*) AS BIGINT) AS n_reviews,
+             CAST(count(DISTINCT restaurant_name) AS BIGINT) AS n_restaurants
+           FROM reviews WHERE user_name IS NOT NULL GROUP BY user_name)
+SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, user_name) AS INTEGER) AS rank, user_name, n_reviews,
+  n_restaurants
+FROM u ORDER BY n_reviews DESC, user_name LIMIT 100"""

@@ -62,3 +62,26 @@ def review_date(phrase, anchor: dt.date = DEFAULT_ANCHOR) -> Column:
     resolved = F.when(t2 == "ago", relative).otherwise(absolute)
     in_range = F.year(resolved).between(1, 9999)
     return F.when(t2.isNotNull() & in_range, resolved)
+
+
+def review_date_sql(phrase: str, anchor: dt.date = DEFAULT_ANCHOR) -> str:
+    """Reference DuckDB expression for ``review_date`` of the text expression ``phrase``."""
+    t = f"string_split(replace(replace({phrase}, 'one', '1'), 'yesterday', '1 days ago'), ' ')"
+    a = f"DATE '{anchor.isoformat()}'"
+    amount = f"(CASE WHEN regexp_full_match({t}[1], '[+-]?[0-9]+') THEN try_cast({t}[1] AS INTEGER) END)"
+    months = ", ".join(f"'{k}'" for k in MONTHS)
+    month_no = "CASE " + " ".join(f"WHEN {t}[1] = '{k}' THEN '{v}'" for k, v in MONTHS.items()) + " END"
+    day = f"replace({t}[2], ',', '')"
+    year = f"(CASE WHEN regexp_full_match({t}[3], '[+-]?[0-9]+') THEN try_cast({t}[3] AS INTEGER) END)"
+    return f"""(CASE WHEN len({t}) >= 3 THEN (CASE
+      WHEN {t}[3] = 'ago' THEN (CASE
+        WHEN {t}[2] IN ('day', 'days') AND abs({amount}) <= {_MAX_DAYS} THEN CAST({a} - {amount} AS DATE)
+        WHEN {t}[2] IN ('month', 'months') AND abs({amount}) <= {_MAX_MONTHS}
+          THEN CAST({a} - to_months({amount}) AS DATE)
+        WHEN {t}[2] IN ('hour', 'hours') THEN {a} END)
+      WHEN {t}[1] IN ({months}) AND regexp_full_match({day}, '[0-9]{{2}}') AND {year} BETWEEN 1000 AND 9999
+        THEN CAST(try_strptime(CAST({year} AS VARCHAR) || '-' || ({month_no}) || '-' || {day}, '%Y-%m-%d') AS DATE)
+      END) END)"""
+
+
+REVIEW_DATES_SQL = f"SELECT id, timestamp, {review_date_sql('timestamp')} AS date FROM reviews"

@@ -36,3 +36,9 @@ def pending_review_urls(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Listing urls of restaurants with no review row, numbered by url descending, NULL last."""
     pending = not_in_names(listings, reviews, "restaurant_name").select("url")
     return with_sequence(pending, [F.col("url").desc_nulls_last()], name="pos").select("url", "pos")
+
+
+# Reference SQL (DuckDB) with SQL's own NOT IN over the raw views.
+PENDING_MENU_URLS_SQL = "SELECT url FROM restaurant_info WHERE name NOT IN (SELECT name FROM food_items)"
+PENDING_REVIEW_URLS_SQL = """SELECT url, row_number() OVER (ORDER BY url DESC NULLS LAST) AS pos
+FROM restaurant_info WHERE name NOT IN (SELECT restaurant_name FROM reviews)"""

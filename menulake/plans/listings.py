@@ -80,3 +80,37 @@ def curate_listings(listings: DataFrame) -> CuratedListings:
     """The three listing outputs from one snapshot of raw ``restaurant_info``."""
     discounts = discount_dimension(listings)
     return CuratedListings(discounts, restaurant_base(listings, discounts), category_bridge(listings))
+
+
+# Reference SQL (DuckDB) for the listing outputs over a view ``restaurant_info``.
+# LISTING_CTES defines ``discounts``, ``restaurant_base`` and ``categories`` as CTEs.
+LISTING_CTES = r"""
+discounts AS (
+  SELECT CAST(row_number() OVER (ORDER BY discount ASC NULLS FIRST) AS INTEGER) AS id, discount
+  FROM (SELECT DISTINCT discount FROM restaurant_info)
+  WHERE discount IS NULL OR NOT suffix(discount, 'min')
+),
+parsed AS (
+  SELECT id, name, url, discount,
+    trim(regexp_replace(orders_placed, '[^0-9]+', ' ', 'g')) AS _orders,
+    trim(regexp_replace(stars, '[^0-9.]', ' ', 'g')) AS _stars,
+    trim(substr(split_part(cost, ' ', 1), 2)) AS _cost
+  FROM restaurant_info
+),
+restaurant_base AS (
+  SELECT p.id, p.name, p.url, d.id AS discount_id,
+    CASE WHEN regexp_full_match(_orders, '[0-9]+') THEN try_cast(_orders AS INTEGER) END AS orders_placed,
+    CASE WHEN regexp_full_match(_stars, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN try_cast(_stars AS FLOAT) END AS stars,
+    CASE WHEN regexp_full_match(_cost, '[+-]?[0-9]+(\.[0-9]+)?')
+      THEN try_cast(regexp_extract(_cost, '^([+-]?[0-9]+)', 1) AS INTEGER) END AS cost_for_one
+  FROM parsed p LEFT JOIN discounts d ON p.discount = d.discount
+),
+categories AS (
+  SELECT id AS restaurant_id, unnest(string_split(categories, ', ')) AS categories
+  FROM restaurant_info WHERE categories IS NOT NULL
+)
+"""
+
+DISCOUNT_DIMENSION_SQL = f"WITH {LISTING_CTES} SELECT id, discount FROM discounts"
+RESTAURANT_BASE_SQL = f"WITH {LISTING_CTES} SELECT * FROM restaurant_base"
+CATEGORY_BRIDGE_SQL = f"WITH {LISTING_CTES} SELECT restaurant_id, categories FROM categories"
