@@ -1,7 +1,7 @@
 """Text models: review type and rating from review text, vegetarian flag from dish text.
 
-Features are hashed word unigrams and bigrams with IDF weights (no vocabulary has to be
-collected on the driver); models are Spark ML logistic and linear regressions.  Test
+Features are hashed word counts (no vocabulary has to be collected on the driver), with
+optional hashed bigrams; models are Spark ML logistic and linear regressions.  Test
 rows are the labelled rows whose id is divisible by 5; models never see them in
 training.  Each trained pipeline is saved with its test metric.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +20,15 @@ from menulake.functions.numbers import lenient_float
 REVIEW_TYPES = ["Poor", "Average", "Good", "Very Good", "Excellent"]
 
 
-def _text_features(text_col: str, n_features: int = 1 << 16) -> list:
-    return [
-        RegexTokenizer(inputCol=text_col, outputCol="_tok", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+def _text_features(text_col: str, n_features: int = 1 << 14, bigrams: bool = False) -> list:
+    stages = [RegexTokenizer(inputCol=text_col, outputCol="_tok", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+              HashingTF(inputCol="_tok", outputCol="_tf1", numFeatures=n_features)]
+    if not bigrams:
+        return stages + [VectorAssembler(inputCols=["_tf1"], outputCol="features")]
+    return stages + [
         NGram(n=2, inputCol="_tok", outputCol="_bi"),
-        HashingTF(inputCol="_tok", outputCol="_tf1", numFeatures=n_features),
         HashingTF(inputCol="_bi", outputCol="_tf2", numFeatures=n_features),
-        IDF(inputCol="_tf1", outputCol="_idf1", minDocFreq=2),
-        IDF(inputCol="_tf2", outputCol="_idf2", minDocFreq=2),
-        VectorAssembler(inputCols=["_idf1", "_idf2"], outputCol="features"),
+        VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="features"),
     ]
 
 
@@ -48,7 +48,7 @@ def train_review_type(reviews: DataFrame, model_path: str) -> tuple[DataFrame, f
                              & F.col("type").isin(*REVIEW_TYPES)).select("id", "reviews", "type")
     train, test = labelled.where(~_is_test()), labelled.where(_is_test())
     indexer = StringIndexer(inputCol="type", outputCol="label", stringOrderType="frequencyDesc")
-    lr = LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.0, family="multinomial")
+    lr = LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.0, family="multinomial")
     pipe = Pipeline(stages=[indexer] + _text_features("reviews") + [lr])
     model = pipe.fit(train)
     labels = model.stages[0].labels
@@ -66,8 +66,8 @@ def train_review_rating(reviews: DataFrame, model_path: str) -> tuple[DataFrame,
     labelled = reviews.select("id", "reviews", lenient_float("ratings").cast("double").alias("label")).where(
         F.col("reviews").isNotNull() & (F.col("reviews") != "") & F.col("label").isNotNull())
     train, test = labelled.where(~_is_test()), labelled.where(_is_test())
-    lr = LinearRegression(maxIter=60, regParam=0.01, elasticNetParam=0.0)
-    model = Pipeline(stages=_text_features("reviews") + [lr]).fit(train)
+    lr = LinearRegression(maxIter=25, regParam=0.3, elasticNetParam=0.0)
+    model = Pipeline(stages=_text_features("reviews", bigrams=True) + [lr]).fit(train)
     mean = train.agg(F.avg("label")).first()[0]
     pred = model.transform(test).select("id", F.col("prediction").alias("predicted"), "label")
     m = pred.agg(F.sqrt(F.avg((F.col("predicted") - F.col("label")) ** 2)).alias("rmse"),
@@ -85,7 +85,7 @@ def train_veg_flag(food_items: DataFrame, model_path: str) -> tuple[DataFrame, f
         F.concat_ws(" ", F.col("item_name"), F.coalesce(F.col("item_description"), F.lit(""))).alias("text"))
     labelled = F.col("veg_non_veg").isin("veg", "non-veg")
     train = rows.where(labelled & ~_is_test()).withColumn("label", (F.col("veg_non_veg") == "veg").cast("double"))
-    lr = LogisticRegression(maxIter=60, regParam=0.001)
+    lr = LogisticRegression(maxIter=25, regParam=0.001)
     model = Pipeline(stages=_text_features("text") + [lr]).fit(train)
     targets = rows.where((labelled & _is_test()) | ~labelled | F.col("veg_non_veg").isNull())
     pred = model.transform(targets).select(
