@@ -91,3 +91,9 @@ def test_shared_pages_parse(spark, data_root):
     text = P.page_plain_text(spark, lake)
     again = text.select("page_id", F.regexp_replace("text", "<[^>]*>", "").alias("t2"), "text")
     assert again.where(F.col("t2") != F.col("text")).count() == 0
+
+
+def test_review_pages_are_capped(spark):
+    df = spark.createDataFrame([(1, None), (2, 0), (3, 1), (4, 5), (5, 9), (6, -2)], "k int, n int")
+    got = df.select("k", X.page_numbers(F.col("n"), 5).alias("page")).groupBy("k").count().collect()
+    assert {r["k"]: r["count"] for r in got} == {3: 1, 4: 5, 5: 5}
