@@ -97,3 +97,48 @@ def test_review_pages_are_capped(spark):
     df = spark.createDataFrame([(1, None), (2, 0), (3, 1), (4, 5), (5, 9), (6, -2)], "k int, n int")
     got = df.select("k", X.page_numbers(F.col("n"), 5).alias("page")).groupBy("k").count().collect()
     assert {r["k"]: r["count"] for r in got} == {3: 1, 4: 5, 5: 5}
+
+
+def render_menu(header, dishes):
+    esc = htmllib.escape
+    parts = [f'<html><head><script>if (a < b) {{ x = "</p>"; }}</script></head><body>',
+             f'<h1 class="mp-name hd1">{esc(header["name"])}</h1>',
+             f'<a class="mp-addr" href="{esc(header["url"])}">{esc(header["address"])}</a>',
+             f'<span class="mp-hours">{esc(header["timings"])}</span>',
+             '<span class="mp-count">9</span>', f'<span class="mp-count">{esc(header["no_of_reviews"])}</span>',
+             f'<span class="mp-rate dl">{esc(header["delivery_rating"])}</span><p>Recommended<br>']
+    for d in dishes:
+        flag = f'<div class="mp-flag" type="{esc(d["veg_non_veg"])}"></div>' if d["veg_non_veg"] else ""
+        parts.append(f'<div class="mp-dish">{flag}<h4>{esc(d["item_name"])}</h4>'
+                     f'<span class="mp-price">{esc(d["item_cost"])}</span><p class="mp-desc">{esc(d["item_description"])}'
+                     f'</div>')
+    return "".join(parts) + "</body></html>"
+
+
+def test_menu_pages_round_trip(spark, data_root):
+    fi = spark.read.parquet(os.path.join(data_root, "sf0.001", "food_items.parquet")).where(
+        F.col("name").isNotNull() & F.col("item_name").isNotNull() & F.col("item_cost").isNotNull()
+        & F.col("item_description").isNotNull() & F.col("address").isNotNull() & F.col("url").isNotNull()
+        & F.col("timings").isNotNull() & F.col("no_of_reviews").isNotNull()
+        & F.col("delivery_rating").isNotNull()).orderBy("id").limit(40).collect()
+    by_name = {}
+    for r in fi:
+        by_name.setdefault(r["name"], []).append(r.asDict())
+    pages = spark.createDataFrame(
+        [(f"https://x/{i}/order", render_menu(rows[0], rows)) for i, rows in enumerate(by_name.values())],
+        "url string, html string").withColumn("fetched_at", F.current_timestamp())
+    headers = {r["url"]: r for r in X.menu_headers(pages).collect()}
+    dishes = X.menu_dishes(pages).collect()
+    for i, rows in enumerate(by_name.values()):
+        h = headers[f"https://x/{i}/order"]
+        assert h["name"] == rows[0]["name"].replace("%", " percent")
+        assert h["address_url"] == rows[0]["url"]
+        assert h["no_of_reviews"] == rows[0]["no_of_reviews"].replace("%", " percent")
+        got = sorted((d["pos"], d["item_name"], d["item_cost"], d["item_description"], d["veg_non_veg"])
+                     for d in dishes if d["url"] == f"https://x/{i}/order")
+        clean = str.maketrans({")": " ", '"': " ", "%": " "})
+        want = [(p, d["item_name"].translate(clean), d["item_cost"].translate(clean),
+                 d["item_description"].translate(clean),
+                 d["veg_non_veg"].translate(str.maketrans({'"': " ", ")": " ", "(": " "})) if d["veg_non_veg"] else " ")
+                for p, d in enumerate(rows)]
+        assert got == want
