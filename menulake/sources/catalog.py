@@ -45,3 +45,10 @@ def register_partitioned(spark: SparkSession, name: str, path: str, columns_ddl:
               f"LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
+
+
+def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Name each DataFrame as a temporary view and run ``sql`` over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
