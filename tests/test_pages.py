@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from menulake.operators.html import extract, parse_html
 from menulake.plans import extraction as X
-from menulake.plans import site
 
 
 def test_tree_building_rules():
