@@ -163,3 +163,20 @@ WITH u AS (SELECT user_name, CAST(count(*) AS BIGINT) AS n_reviews,
 SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, user_name) AS INTEGER) AS rank, user_name, n_reviews,
   n_restaurants
 FROM u ORDER BY n_reviews DESC, user_name LIMIT 100"""
+
+
+def rating_divergence(base: DataFrame, curated: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Per restaurant id: listing stars, mean review rating and mean delivery rating, and their gaps.
+
+    A listing whose stars sit far above what its own reviewers give is a trust problem worth
+    flagging.  Reviews and menu headers are reduced to one row per id before the joins.
+    """
+    stars = base.groupBy("id").agg(F.avg(F.col("stars").cast("double")).alias("stars"))
+    reviews = curated.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg(F.col("ratings").cast("double")).alias("review_rating"))
+    delivery = restaurants.groupBy("id").agg(F.avg(F.col("delivery_rating").cast("double")).alias("delivery_rating"))
+    out = stars.join(reviews, "id", "inner").join(delivery, "id", "left")
+    return out.select(
+        "id", "stars", "review_rating", "delivery_rating", "n_reviews",
+        (F.col("stars") - F.col("review_rating")).alias("stars_minus_reviews"),
+        (F.col("delivery_rating") - F.col("review_rating")).alias("delivery_minus_reviews"))

@@ -198,3 +198,11 @@ def review_term_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     from menulake.analytics.terms import review_term_ratings as terms
 
     return terms(read_table(spark, data_dir, "reviews"))
+
+
+def rating_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing stars against review and delivery ratings per reviewed restaurant."""
+    base, _ = _base_and_bridge(spark, data_dir)
+    curated = _curated_reviews(spark, data_dir)
+    restaurants = M.enrich_restaurants(read_table(spark, data_dir, "food_items"), base)
+    return ratings.rating_divergence(base, curated, restaurants)

@@ -148,3 +148,30 @@ def test_review_terms_match_python(spark, data_root):
     assert set(got) == set(want)
     for w, (n, avg) in want.items():
         assert got[w][0] == n and abs(got[w][1] - avg) < 1e-9
+
+
+def test_rating_divergence_matches_python(spark, data_root):
+    from menulake.analytics.ratings import rating_divergence
+    from menulake.plans.menus import enrich_restaurants
+
+    base = L.curate_listings(raw(spark, data_root, "odd", "restaurant_info")).restaurant_base
+    curated = R.curate_reviews(raw(spark, data_root, "odd", "reviews"), base)
+    restaurants = enrich_restaurants(raw(spark, data_root, "odd", "food_items"), base)
+    got = {r["id"]: r for r in rating_divergence(base, curated, restaurants).collect()}
+
+    def mean(xs):
+        xs = [float(x) for x in xs if x is not None]
+        return sum(xs) / len(xs) if xs else None
+
+    b, c, d = defaultdict(list), defaultdict(list), defaultdict(list)
+    for r in base.collect():
+        b[r["id"]].append(r["stars"])
+    for r in curated.collect():
+        c[r["id"]].append(r["ratings"])
+    for r in restaurants.collect():
+        d[r["id"]].append(r["delivery_rating"])
+    assert set(got) == set(c)
+    for i, g in got.items():
+        assert g["n_reviews"] == len(c[i])
+        for col, want in (("stars", mean(b[i])), ("review_rating", mean(c[i])), ("delivery_rating", mean(d[i]))):
+            assert (g[col] is None and want is None) or abs(g[col] - want) < 1e-9
