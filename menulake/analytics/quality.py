@@ -16,10 +16,18 @@ REVIEW_CONTENT = ["restaurant_name", "user_name", "reviews", "timestamp", "ratin
 
 
 def exact_repeated_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Groups of rows equal in every column (NULL equal to NULL) seen more than once, per table."""
+    """Groups of rows equal in every column (NULL equal to NULL) seen more than once, per table.
+
+    Rows are first grouped by (id, 64-bit hash of the whole row), which shuffles 16 bytes
+    per row instead of the row's text; only rows whose (id, hash) occurs more than once are
+    then grouped on their full content, so a hash collision can never merge different rows.
+    """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+        hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+        candidates = hashed.groupBy("id", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        rows = hashed.join(candidates.select("id", "_h"), ["id", "_h"], "left_semi").drop("_h")
+        groups = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
         parts.append(groups.select(F.lit(name).alias("table_name"), "id", "copies"))
     return reduce(DataFrame.unionByName, parts)
 
