@@ -11,6 +11,8 @@ from menulake.functions.dates import review_date
 from menulake.functions.hours import with_opening_hours
 from menulake.functions.numbers import cost_for_one, item_cost, lenient_float, lenient_int, orders_placed, stars
 from menulake.functions.text import pseudonymize_user
+from menulake.operators.joins import join_checked_small
+from menulake.workspace import checkpoint_root
 
 REVIEW_CONTENT = ["restaurant_name", "user_name", "reviews", "timestamp", "ratings", "type"]
 
@@ -24,9 +26,11 @@ def exact_repeated_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
+        checkpoint_root(df.sparkSession)
         hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
-        candidates = hashed.groupBy("id", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        rows = hashed.join(candidates.select("id", "_h"), ["id", "_h"], "left_semi").drop("_h")
+        candidates = (hashed.groupBy("id", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                      .select("id", "_h").checkpoint())
+        rows = join_checked_small(hashed, candidates, ["id", "_h"], "left_semi").drop("_h")
         groups = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
         parts.append(groups.select(F.lit(name).alias("table_name"), "id", "copies"))
     return reduce(DataFrame.unionByName, parts)
