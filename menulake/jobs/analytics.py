@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menulake.analytics import cuisines, dishes, quality, ratings
+from menulake.analytics import cuisines, dishes, quality, ratings, terms
+from menulake.analytics.chains import chain_clusters
 from menulake.jobs.curation import raw_from_catalog
+from menulake.operators.similarity import near_duplicate_pairs
 from menulake.plans import listings as L
 from menulake.plans import menus as M
 from menulake.plans import reviews as R
@@ -181,23 +183,17 @@ def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_chain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids grouped into chains linked by shared names or urls."""
-    from menulake.analytics.chains import chain_clusters
-
     return chain_clusters(read_table(spark, data_dir, "restaurant_info"))
 
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different review texts with word 3-gram Jaccard similarity of at least 0.8."""
-    from menulake.operators.similarity import near_duplicate_pairs
-
     return near_duplicate_pairs(read_table(spark, data_dir, "reviews"), "reviews")
 
 
 def review_term_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of review texts with the number of rated reviews containing them and their mean rating."""
-    from menulake.analytics.terms import review_term_ratings as terms
-
-    return terms(read_table(spark, data_dir, "reviews"))
+    return terms.review_term_ratings(read_table(spark, data_dir, "reviews"))
 
 
 def rating_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
