@@ -21,11 +21,12 @@ def with_sequence(
 
     ``order`` should be a total order (ties get distinct numbers in an unspecified order).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    checkpoint_root(df.sparkSession)
+    # Without an explicit count adaptive execution may coalesce small range partitions; the
+    # partition index and row id below are both taken after that, so offsets stay consistent.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n_parts, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
