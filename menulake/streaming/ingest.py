@@ -1,13 +1,16 @@
-"""Ingest on arrival: append each new landed CSV object's rows once to the raw lake tables.
+"""Ingest on arrival: append each landed CSV object's rows once to the raw lake tables.
 
 The landed-object table is read as a file stream.  Each micro-batch keeps the create
-events of ``.csv`` keys under a raw table, takes the earliest event of each object key
-in the batch, skips keys ingested by earlier batches (a registry table), parses the
-bodies and appends good lines per raw table, bad lines to a quarantine table, and the
-new keys to the registry.  Every output of batch ``n`` is written to its own
-``batch_id=n`` partition with dynamic overwrite, so a batch re-run after a failure
-replaces its own output instead of duplicating it; the stream's checkpoint records
-which batches are done, so a restart continues where it stopped.
+events of ``.csv`` keys under a raw table and takes the earliest event of each object key
+in the batch.  A registry table remembers, per key, the event time of the version that
+was ingested.  A key is (re)ingested when it is new, or when the batch holds an earlier
+create event than the one ingested (events can arrive out of time order); re-uploads and
+repeated notifications add nothing, and ``removed`` events remove nothing.
+
+Outputs are partitioned by object key and written with dynamic partition overwrite, so
+(re)ingesting a key replaces exactly that key's rows, and a micro-batch re-run after a
+failure rewrites the same partitions instead of duplicating them.  The stream's
+checkpoint records which batches are done, so a restart continues where it stopped.
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ from menulake.sources.pipe_csv import parse_bodies
 from menulake.streaming.source import parquet_stream
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _replace_keys(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("object_key").parquet(path))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -40,21 +43,25 @@ def ingest_batch(batch: DataFrame, batch_id: int, lake: str) -> None:
     first = first.select("object_key", "_e.event_time", "_e.body", "_e.table_name")
     registry = f"{lake}/_ingested_keys"
     if _path_exists(spark, registry):
-        done = spark.read.parquet(registry).where(F.col("batch_id") < batch_id).select("object_key")
-        first = first.join(done, "object_key", "left_anti")
+        done = (spark.read.parquet(registry).where(F.col("batch_id") < batch_id)
+                .groupBy("object_key").agg(F.min("event_time").alias("_done")))
+        first = first.join(done, "object_key", "left").where(
+            F.col("_done").isNull() | (F.col("event_time") < F.col("_done"))).drop("_done")
     lines = parse_bodies(first, ["object_key", "event_time", "table_name"])
     lines.persist()
     try:
         good = lines.where(F.col("reason").isNull()).select("object_key", "table_name", "id", "fields")
-        _write_batch(good, f"{lake}/_rows", batch_id)
+        _replace_keys(good, f"{lake}/_rows")
         for t, cols in RAW_TABLE_COLUMNS.items():
             typed = good.where(F.col("table_name") == t).select(
                 "object_key", "id", *[F.col("fields")[i].alias(c) for i, c in enumerate(cols[1:])])
-            _write_batch(typed, f"{lake}/{t}", batch_id)
+            _replace_keys(typed, f"{lake}/{t}")
         bad = lines.where(F.col("reason").isNotNull()).select(
             "object_key", "event_time", "line_no", "reason", "raw_line")
-        _write_batch(bad, f"{lake}/_quarantine", batch_id)
-        _write_batch(first.select("object_key", "event_time"), registry, batch_id)
+        _replace_keys(bad, f"{lake}/_quarantine")
+        (first.select("object_key", "event_time").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(registry))
     finally:
         lines.unpersist()
 

@@ -62,3 +62,22 @@ def test_database_round_trip(spark, data_root):
     raw = spark.read.parquet(table_path(lake, "restaurant_info"))
     assert back.count() == raw.count()
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_ingest_takes_earliest_event_whatever_the_arrival_order(spark, tmp_path):
+    # Made-up landing events: the later upload of a key lands first, the earlier one in a later batch.
+    schema = "object_key string, bucket string, event_name string, event_time timestamp, size bigint, body string"
+    late = spark.createDataFrame([("reviews/a.csv", "b", "put", None, 1, '"1"|"R"|"u"|"late"|"t"|"5"|"Good"\n')],
+                                 schema).withColumn("event_time", F.to_timestamp(F.lit("2023-02-02 00:00:00")))
+    early = spark.createDataFrame([("reviews/a.csv", "b", "put", None, 1, '"1"|"R"|"u"|"early"|"t"|"5"|"Good"\n'),
+                                   ("reviews/a.csv", "b", "removed", None, 0, None)],
+                                  schema).withColumn("event_time", F.to_timestamp(F.lit("2023-02-01 00:00:00")))
+    landing = tmp_path / "landing"
+    late.coalesce(1).write.parquet(str(landing / "one"))
+    early.coalesce(1).write.mode("append").parquet(str(landing / "one"))
+    lake, ck = str(tmp_path / "lake"), str(tmp_path / "ck")
+    ingest.start_ingest(spark, str(landing / "one"), lake, ck, files_per_trigger=1).awaitTermination()
+    rows = ingest.ingested_rows(spark, lake).collect()
+    assert [(r["object_key"], r["fields"][2]) for r in rows] == [("reviews/a.csv", "early")]
+    ingest.start_ingest(spark, str(landing / "one"), lake, ck, files_per_trigger=1).awaitTermination()
+    assert ingest.ingested_rows(spark, lake).count() == 1
