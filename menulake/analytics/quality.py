@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menulake.functions.dates import review_date
-from menulake.functions.hours import with_opening_hours
+from menulake.functions.dates import review_date, review_date_sql
+from menulake.functions.hours import opening_hours_sql, with_opening_hours
 from menulake.functions.numbers import cost_for_one, item_cost, lenient_float, lenient_int, orders_placed, stars
 from menulake.functions.text import pseudonymize_user
 from menulake.operators.joins import join_checked_small
@@ -201,3 +201,60 @@ FROM ranked WHERE rk = 1
 UNION ALL
 SELECT DISTINCT id, name, url, discount, categories, cost, orders_placed, stars, timings, CAST(1 AS BIGINT)
 FROM restaurant_info WHERE url IS NULL OR url = 'NULL'"""
+
+NAME_SPELLING_MISMATCHES_SQL = r"""
+WITH n AS (SELECT DISTINCT name AS listing_name,
+             trim(regexp_replace(regexp_replace(lower(name), 'percent|%', '', 'g'), '\s+', ' ', 'g')) AS k
+           FROM restaurant_info WHERE name IS NOT NULL),
+s AS (SELECT DISTINCT source, other,
+        trim(regexp_replace(regexp_replace(lower(other), 'percent|%', '', 'g'), '\s+', ' ', 'g')) AS k
+      FROM (SELECT 'menu' AS source, name AS other FROM food_items
+            UNION ALL SELECT 'review', restaurant_name FROM reviews) WHERE other IS NOT NULL)
+SELECT n.listing_name, s.source, list_sort(list(s.other)) AS other_names
+FROM n JOIN s ON n.k = s.k
+GROUP BY n.listing_name, s.source
+HAVING count(*) FILTER (WHERE s.other = n.listing_name) = 0"""
+
+
+def _parse_failure_sql() -> str:
+    decimal = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'"
+    present = "({c} IS NOT NULL AND trim({c}) NOT IN ('', 'NULL', 'None'))"
+    opening, _ = opening_hours_sql("timings")
+    checks = [
+        ("restaurant_info", "restaurant_info.cost", "cost",
+         "CASE WHEN regexp_full_match(trim(substr(split_part(cost, ' ', 1), 2)), '[+-]?[0-9]+(\\.[0-9]+)?') "
+         "THEN try_cast(regexp_extract(trim(substr(split_part(cost, ' ', 1), 2)), '^([+-]?[0-9]+)', 1) AS INTEGER) END"),
+        ("restaurant_info", "restaurant_info.orders_placed", "orders_placed",
+         "CASE WHEN regexp_full_match(trim(regexp_replace(orders_placed, '[^0-9]+', ' ', 'g')), '[0-9]+') "
+         "THEN try_cast(trim(regexp_replace(orders_placed, '[^0-9]+', ' ', 'g')) AS INTEGER) END"),
+        ("restaurant_info", "restaurant_info.stars", "stars",
+         f"CASE WHEN regexp_full_match(trim(regexp_replace(stars, '[^0-9.]', ' ', 'g')), {decimal}) "
+         "THEN try_cast(trim(regexp_replace(stars, '[^0-9.]', ' ', 'g')) AS FLOAT) END"),
+        ("food_items", "food_items.item_cost", "item_cost",
+         f"CASE WHEN regexp_full_match(trim(replace(item_cost, '₹', '')), {decimal}) "
+         "THEN try_cast(trim(replace(item_cost, '₹', '')) AS FLOAT) END"),
+        ("food_items", "food_items.no_of_reviews", "no_of_reviews",
+         "CASE WHEN regexp_full_match(trim(no_of_reviews), '[+-]?[0-9]+(\\.[0-9]+)?') "
+         "THEN try_cast(regexp_extract(trim(no_of_reviews), '^([+-]?[0-9]+)', 1) AS INTEGER) END"),
+        ("food_items", "food_items.delivery_rating", "delivery_rating",
+         f"CASE WHEN regexp_full_match(trim(delivery_rating), {decimal}) THEN try_cast(trim(delivery_rating) AS FLOAT) END"),
+        ("food_items", "food_items.timings", "timings", opening),
+        ("reviews", "reviews.ratings", "ratings",
+         f"CASE WHEN regexp_full_match(trim(ratings), {decimal}) THEN try_cast(trim(ratings) AS FLOAT) END"),
+        ("reviews", "reviews.timestamp", "timestamp", review_date_sql("timestamp")),
+    ]
+    parts = []
+    for table, source, col, parsed in checks:
+        p = present.format(c=col)
+        parts.append(
+            f"SELECT '{source}' AS source, CAST(count(*) AS BIGINT) AS n_rows, "
+            f"CAST(count(*) FILTER (WHERE {p}) AS BIGINT) AS n_present, "
+            f"CAST(count(*) FILTER (WHERE ({parsed}) IS NOT NULL) AS BIGINT) AS n_parsed, "
+            f"CAST(count(*) FILTER (WHERE {p}) - count(*) FILTER (WHERE {p} AND ({parsed}) IS NOT NULL) AS BIGINT) "
+            f"AS n_failed, "
+            f"(count(*) FILTER (WHERE {p}) - count(*) FILTER (WHERE {p} AND ({parsed}) IS NOT NULL)) "
+            f"/ nullif(count(*) FILTER (WHERE {p}), 0) AS fail_share FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+PARSE_FAILURE_REPORT_SQL = _parse_failure_sql()
