@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menulake.functions.dates import review_date, review_date_sql
-from menulake.functions.hours import opening_hours_sql, with_opening_hours
+from menulake.functions.hours import opening_hours_ctes, with_opening_hours
 from menulake.functions.numbers import cost_for_one, item_cost, lenient_float, lenient_int, orders_placed, stars
 from menulake.functions.text import pseudonymize_user
 from menulake.operators.joins import join_checked_small
@@ -219,7 +219,6 @@ HAVING count(*) FILTER (WHERE s.other = n.listing_name) = 0"""
 def _parse_failure_sql() -> str:
     decimal = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'"
     present = "({c} IS NOT NULL AND trim({c}) NOT IN ('', 'NULL', 'None'))"
-    opening, _ = opening_hours_sql("timings")
     checks = [
         ("restaurant_info", "restaurant_info.cost", "cost",
          "CASE WHEN regexp_full_match(trim(substr(split_part(cost, ' ', 1), 2)), '[+-]?[0-9]+(\\.[0-9]+)?') "
@@ -238,7 +237,7 @@ def _parse_failure_sql() -> str:
          "THEN try_cast(regexp_extract(trim(no_of_reviews), '^([+-]?[0-9]+)', 1) AS INTEGER) END"),
         ("food_items", "food_items.delivery_rating", "delivery_rating",
          f"CASE WHEN regexp_full_match(trim(delivery_rating), {decimal}) THEN try_cast(trim(delivery_rating) AS FLOAT) END"),
-        ("food_items", "food_items.timings", "timings", opening),
+        ("_hours", "food_items.timings", "timings", "opening_time"),
         ("reviews", "reviews.ratings", "ratings",
          f"CASE WHEN regexp_full_match(trim(ratings), {decimal}) THEN try_cast(trim(ratings) AS FLOAT) END"),
         ("reviews", "reviews.timestamp", "timestamp", review_date_sql("timestamp")),
@@ -254,7 +253,7 @@ def _parse_failure_sql() -> str:
             f"AS n_failed, "
             f"(count(*) FILTER (WHERE {p}) - count(*) FILTER (WHERE {p} AND ({parsed}) IS NOT NULL)) "
             f"/ nullif(count(*) FILTER (WHERE {p}), 0) AS fail_share FROM {table}")
-    return " UNION ALL ".join(parts)
+    return f"WITH {opening_hours_ctes('food_items')} " + " UNION ALL ".join(parts)
 
 
 PARSE_FAILURE_REPORT_SQL = _parse_failure_sql()
