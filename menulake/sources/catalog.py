@@ -1,7 +1,8 @@
 """The table catalog: raw tables are looked up by name, as jobs on a shared lake do.
 
-Tables are external Parquet tables of the session catalog; registering a name again
-points it at the new location.  Dropping an external table never deletes its files.
+Tables are external Parquet tables in databases this library creates (located under the
+shared checkpoint folder).  Registering a name again re-points it; only external tables are
+ever dropped for that, and dropping an external table never deletes its files.
 """
 
 from __future__ import annotations
@@ -9,42 +10,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menulake.sources.tables import table_path
+from menulake.workspace import job_folder
 
 RAW_TABLES = ("restaurant_info", "food_items", "reviews")
+RAW_DATABASE = "menulake_raw"
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make the Parquet folder ``path`` queryable as ``name``, discovering its schema."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create ``database`` (located under the shared checkpoint folder) if it does not exist."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{job_folder(spark, 'catalog')}/{database}.db'")
 
 
-def refresh(spark: SparkSession, name: str) -> None:
+def _drop_external(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise RuntimeError(f"{name} exists and is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
+
+
+def register_table(spark: SparkSession, name: str, path: str, database: str = RAW_DATABASE) -> None:
+    """Make the Parquet folder ``path`` queryable as ``database.name``, discovering its schema."""
+    ensure_database(spark, database)
+    full = f"{database}.{name}"
+    _drop_external(spark, full)
+    spark.catalog.createTable(full, path=path, source="parquet")
+
+
+def refresh(spark: SparkSession, name: str, database: str = RAW_DATABASE) -> None:
     """Pick up files added to a registered table since it was last read."""
-    spark.catalog.refreshTable(name)
+    spark.catalog.refreshTable(f"{database}.{name}")
 
 
-def register_lake(spark: SparkSession, data_dir: str, tables=RAW_TABLES) -> None:
+def register_lake(spark: SparkSession, data_dir: str, tables=RAW_TABLES, database: str = RAW_DATABASE) -> None:
     """Register the raw tables of the lake folder ``data_dir`` under their own names."""
     for t in tables:
-        register_table(spark, t, table_path(data_dir, t))
+        register_table(spark, t, table_path(data_dir, t), database)
 
 
-def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+def catalog_table(spark: SparkSession, name: str, database: str = RAW_DATABASE) -> DataFrame:
     """Load a registered table by name."""
-    return spark.table(name)
+    return spark.table(f"{database}.{name}")
 
 
-def register_partitioned(spark: SparkSession, name: str, path: str, columns_ddl: str, partition_col: str) -> None:
-    """Register a partitioned Parquet folder under ``name`` with a declared schema, then load its partitions.
+def register_partitioned(spark: SparkSession, name: str, path: str, columns_ddl: str, partition_col: str,
+                         database: str = RAW_DATABASE) -> None:
+    """Register a partitioned Parquet folder as ``database.name`` with a declared schema, then load its partitions.
 
     Declaring the schema lets a table be registered before any rows have landed in it.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING parquet PARTITIONED BY ({partition_col.split()[0]}) "
+    ensure_database(spark, database)
+    full = f"{database}.{name}"
+    _drop_external(spark, full)
+    spark.sql(f"CREATE TABLE {full} ({columns_ddl}) USING parquet PARTITIONED BY ({partition_col}) "
               f"LOCATION '{path}'")
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    spark.catalog.recoverPartitions(full)
+    spark.catalog.refreshTable(full)
 
 
 def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
