@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +59,27 @@ def latest_listing_per_url(listings: DataFrame) -> DataFrame:
 
 
 def latest_page_per_url(pages: DataFrame) -> DataFrame:
-    """The newest fetch of every url and how many fetches the url has."""
-    agg = pages.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "html")).alias("_p"), F.count(F.lit(1)).alias("fetch_count"))
-    return agg.select("url", F.col("_p.html").alias("html"), F.col("_p.fetched_at").alias("fetched_at"), "fetch_count")
+    """The newest fetch of every url and how many fetches the url has.
+
+    Over a Parquet scan, the winning physical row of each url (file and row index) is chosen
+    from url, fetch time and row position only; the page bodies are then fetched with a
+    shuffled hash join on that row id, so HTML crosses the network once and is never sorted.
+    Other inputs take the newest (fetched_at, html) per url in one aggregation.
+    """
+    try:
+        located = pages.select("url", "fetched_at", "html", F.col("_metadata.file_path").alias("_file"),
+                               F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        agg = pages.groupBy("url").agg(
+            F.max(F.struct("fetched_at", "html")).alias("_p"), F.count(F.lit(1)).alias("fetch_count"))
+        return agg.select("url", F.col("_p.html").alias("html"), F.col("_p.fetched_at").alias("fetched_at"),
+                          "fetch_count")
+    winners = located.groupBy("url").agg(
+        F.max(F.struct("fetched_at", "_file", "_row")).alias("_w"), F.count(F.lit(1)).alias("fetch_count"))
+    winners = winners.select("fetch_count", F.col("_w._file").alias("_file"), F.col("_w._row").alias("_row"))
+    bodies = located.select("_file", "_row", "url", "html", "fetched_at")
+    joined = bodies.join(winners.hint("shuffle_hash"), ["_file", "_row"], "inner")
+    return joined.select("url", "html", "fetched_at", "fetch_count")
 
 
 def shared_name_fanout(listings: DataFrame, food_items: DataFrame, reviews: DataFrame) -> DataFrame:
