@@ -58,27 +58,38 @@ def latest_listing_per_url(listings: DataFrame) -> DataFrame:
     return latest.unionByName(loose)
 
 
-def latest_page_per_url(pages: DataFrame) -> DataFrame:
-    """The newest fetch of every url and how many fetches the url has.
+def latest_page_per_url(pages: DataFrame, urls: DataFrame | None = None, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """The newest fetch of every url (or of the urls in ``urls.url``) and how many fetches it has.
 
     Over a Parquet scan, the winning physical row of each url (file and row index) is chosen
-    from url, fetch time and row position only; the page bodies are then fetched with a
-    shuffled hash join on that row id, so HTML crosses the network once and is never sorted.
-    Other inputs take the newest (fetched_at, html) per url in one aggregation.
+    from url, fetch time and row position only; the page bodies are then fetched by that row
+    id, so HTML is never sorted.  When the winners fit under ``max_broadcast_rows`` (counted
+    first) they are broadcast and the bodies are probed where they are read, without a
+    shuffle; otherwise a shuffled hash join builds on the winners.  Other inputs take the
+    newest (fetched_at, html) per url in one aggregation.
     """
     try:
         located = pages.select("url", "fetched_at", "html", F.col("_metadata.file_path").alias("_file"),
                                F.col("_metadata.row_index").alias("_row"))
     except AnalysisException:
+        if urls is not None:
+            pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
         agg = pages.groupBy("url").agg(
             F.max(F.struct("fetched_at", "html")).alias("_p"), F.count(F.lit(1)).alias("fetch_count"))
         return agg.select("url", F.col("_p.html").alias("html"), F.col("_p.fetched_at").alias("fetched_at"),
                           "fetch_count")
-    winners = located.groupBy("url").agg(
+    keys = located.select("url", "fetched_at", "_file", "_row")
+    if urls is not None:
+        keys = keys.join(urls.select("url").distinct(), "url", "left_semi")
+    winners = keys.groupBy("url").agg(
         F.max(F.struct("fetched_at", "_file", "_row")).alias("_w"), F.count(F.lit(1)).alias("fetch_count"))
     winners = winners.select("fetch_count", F.col("_w._file").alias("_file"), F.col("_w._row").alias("_row"))
     bodies = located.select("_file", "_row", "url", "html", "fetched_at")
-    joined = bodies.join(winners.hint("shuffle_hash"), ["_file", "_row"], "inner")
+    if urls is not None:
+        winners = winners.checkpoint()
+        joined = join_checked_small(bodies, winners, ["_file", "_row"], "inner", max_rows=max_broadcast_rows)
+    else:
+        joined = bodies.join(winners.hint("shuffle_hash"), ["_file", "_row"], "inner")
     return joined.select("url", "html", "fetched_at", "fetch_count")
 
 
