@@ -30,3 +30,22 @@ def test_upsert_rerun_changes_nothing(spark, data_root):
     b = landing.upsert_landed_listings(spark, lake)
     assert _same(a, b)
     assert a.groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_second_menu_extraction_adds_nothing_for_matched_names(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from menulake.plans import extraction as X
+    from menulake.schemas import FOOD_ITEMS_COLUMNS
+
+    lake = os.path.join(data_root, "sf0.01")
+    ri, fi, wp = (spark.read.parquet(os.path.join(lake, f"{t}.parquet")) for t in
+                  ("restaurant_info", "food_items", "web_pages"))
+    first = X.extract_menus_incremental(ri, fi, wp).cache()
+    assert first.count() > 0
+    appended = fi.unionByName(first.withColumn("id", F.lit(-1).cast("bigint")).select(*FOOD_ITEMS_COLUMNS))
+    second = X.extract_menus_incremental(ri, appended, wp)
+    matched = ri.join(first.select(F.col("name").alias("page_name")).distinct(),
+                      F.col("name") == F.col("page_name"), "left_semi").select("url").distinct()
+    assert second.join(matched.withColumnRenamed("url", "listing_url"), "listing_url", "left_semi").count() == 0
+    assert second.count() < first.count()
