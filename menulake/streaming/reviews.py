@@ -40,9 +40,21 @@ def review_counts_table(spark: SparkSession, output: str) -> DataFrame:
                     F.when(F.col("n_rated") > 0, F.col("rating_sum") / F.col("n_rated")).alias("avg_rating"))
 
 
+def content_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of an unambiguous encoding of ``columns``: each value length-prefixed, NULL marked."""
+    parts = [F.when(F.col(c).isNull(), F.lit("N")).otherwise(
+        F.concat(F.lit("S"), F.length(c).cast("string"), F.lit(":"), F.col(c))) for c in columns]
+    return F.sha2(F.concat_ws("", *parts), 256)
+
+
 def start_dedup(spark: SparkSession, path: str, output: str, checkpoint: str):
-    """Emit each distinct review content once to the Parquet table at ``output`` (exactly once)."""
-    distinct = review_stream(spark, path).dropDuplicates(REVIEW_CONTENT)
+    """Emit each distinct review content once to the Parquet table at ``output`` (exactly once).
+
+    The deduplication state is keyed by a 32-byte digest of the content rather than the
+    content itself, so state grows by a fixed size per distinct review however long its text.
+    """
+    keyed = review_stream(spark, path).withColumn("_content", content_digest(REVIEW_CONTENT))
+    distinct = keyed.dropDuplicates(["_content"])
     return (distinct.select("id", *REVIEW_CONTENT).writeStream.format("parquet").outputMode("append")
             .option("path", output).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
