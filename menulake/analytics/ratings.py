@@ -115,10 +115,6 @@ def heavy_hitter_restaurants(reviews: DataFrame, share: float = 0.01) -> DataFra
     return counts.where(F.col("est_count") >= F.lit(share * total))
 
 
-def parsed_rating(reviews: DataFrame) -> DataFrame:
-    """Raw reviews with ``rating`` (FLOAT), NULL when the text is not a decimal."""
-    return reviews.withColumn("rating", lenient_float("ratings"))
-
 
 # Reference SQL (DuckDB) over the raw views; ``curated`` is curated reviews without the pseudonym.
 CURATED_CTES = f"""{LISTING_CTES},
