@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from menulake.functions.dates import review_date_sql
-from menulake.functions.numbers import lenient_float
 from menulake.plans.listings import LISTING_CTES
 
 
