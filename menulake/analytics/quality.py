@@ -286,3 +286,5 @@ def _parse_failure_sql() -> str:
 
 
 PARSE_FAILURE_REPORT_SQL = _parse_failure_sql()
+
+PAGE_PLAIN_TEXT_SQL = "SELECT page_id, regexp_replace(html, '<[^>]*>', '', 'g') AS text FROM pages"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from menulake.functions.dates import review_date_sql
+from menulake.functions.hours import opening_hours_ctes
 from menulake.plans.listings import LISTING_CTES
 
 
@@ -175,3 +176,21 @@ def rating_divergence(base: DataFrame, curated: DataFrame, restaurants: DataFram
         "id", "stars", "review_rating", "delivery_rating", "n_reviews",
         (F.col("stars") - F.col("review_rating")).alias("stars_minus_reviews"),
         (F.col("delivery_rating") - F.col("review_rating")).alias("delivery_minus_reviews"))
+
+RATING_DIVERGENCE_SQL = f"""WITH {CURATED_CTES},
+{opening_hours_ctes("food_items")},
+s AS (SELECT id, avg(CAST(stars AS DOUBLE)) AS stars FROM restaurant_base GROUP BY id),
+v AS (SELECT id, CAST(count(*) AS BIGINT) AS n_reviews, avg(CAST(ratings AS DOUBLE)) AS review_rating
+      FROM curated GROUP BY id),
+hd AS (SELECT DISTINCT name, address, opening_time, closing_time,
+    CASE WHEN regexp_full_match(trim(no_of_reviews), '[+-]?[0-9]+(\\.[0-9]+)?')
+      THEN try_cast(regexp_extract(trim(no_of_reviews), '^([+-]?[0-9]+)', 1) AS INTEGER) END AS no_of_reviews,
+    CASE WHEN regexp_full_match(trim(delivery_rating), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+      THEN try_cast(trim(delivery_rating) AS FLOAT) END AS delivery_rating FROM _hours),
+rs AS (SELECT DISTINCT b.id, b.name, h.address, h.opening_time, h.closing_time, h.no_of_reviews, h.delivery_rating,
+         b.url, b.discount_id, b.orders_placed, b.stars, b.cost_for_one
+       FROM restaurant_base b JOIN hd h ON b.name = h.name),
+d AS (SELECT id, avg(CAST(delivery_rating AS DOUBLE)) AS delivery_rating FROM rs GROUP BY id)
+SELECT s.id, s.stars, v.review_rating, d.delivery_rating, v.n_reviews,
+  s.stars - v.review_rating AS stars_minus_reviews, d.delivery_rating - v.review_rating AS delivery_minus_reviews
+FROM s JOIN v ON s.id = v.id LEFT JOIN d ON s.id = d.id"""

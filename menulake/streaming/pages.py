@@ -34,3 +34,8 @@ def current_pages(spark: SparkSession, changes: str) -> DataFrame:
     t = spark.read.parquet(changes)
     newest = t.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("_p"))
     return newest.select("url", F.col("_p.html").alias("html"), F.col("_p.fetched_at").alias("fetched_at"))
+
+
+# Reference SQL (DuckDB): the stream's final table over the whole view ``web_pages``.
+LATEST_PAGES_SQL = """SELECT url, arg_max(html, fetched_at) AS html, max(fetched_at) AS fetched_at
+FROM web_pages GROUP BY url"""

@@ -58,3 +58,13 @@ def start_dedup(spark: SparkSession, path: str, output: str, checkpoint: str):
     return (distinct.select("id", *REVIEW_CONTENT).writeStream.format("parquet").outputMode("append")
             .option("path", output).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+# Reference SQL (DuckDB): the stream's final table equals this aggregate over the whole view ``reviews``.
+REVIEW_COUNTS_SQL = r"""
+WITH r AS (SELECT restaurant_name,
+  CASE WHEN regexp_full_match(trim(ratings), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+       THEN CAST(try_cast(trim(ratings) AS FLOAT) AS DOUBLE) END AS rating FROM reviews)
+SELECT restaurant_name, CAST(count(*) AS BIGINT) AS n_reviews, CAST(count(rating) AS BIGINT) AS n_rated,
+  avg(rating) AS avg_rating
+FROM r GROUP BY restaurant_name"""
