@@ -25,3 +25,14 @@ def chain_clusters(listings: DataFrame) -> DataFrame:
     comps = component_sizes(connected_components(nodes, edges))
     return comps.select(F.col("node").alias("id"), F.col("component").alias("chain_id"),
                         F.col("size").alias("chain_size"))
+
+
+# Reference SQL (DuckDB) over the view ``restaurant_info``: transitive closure of shared keys.
+CHAIN_CLUSTERS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT id AS node, 'n:' || name AS key FROM restaurant_info WHERE name IS NOT NULL AND name <> 'NULL' AND id IS NOT NULL
+  UNION SELECT id, 'u:' || url FROM restaurant_info WHERE url IS NOT NULL AND url <> 'NULL' AND id IS NOT NULL),
+links AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM edges a JOIN edges b ON a.key = b.key
+          UNION SELECT DISTINCT id, id FROM restaurant_info WHERE id IS NOT NULL),
+reach(src, dst) AS (SELECT src, dst FROM links UNION SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
+SELECT src AS id, min(dst) AS chain_id, CAST(count(DISTINCT dst) AS BIGINT) AS chain_size FROM reach GROUP BY src"""
