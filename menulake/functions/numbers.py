@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 INTEGER_WITH_FRACTION = r"^[+-]?([0-9]+)(\.[0-9]+)?$"
 # A decimal number: optional sign, digits with an optional point, or a point and digits.
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-SIGN_AND_DIGITS = r"^[+-]?[0-9]+$"
 
 
 def _col(c) -> Column:
