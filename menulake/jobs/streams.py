@@ -24,7 +24,8 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "ingest_on_arrival")
     _run(ingest.start_ingest(spark, table_path(data_dir, "landed_objects"), f"{folder}/lake", f"{folder}/checkpoint"))
     for t, cols in RAW_TABLE_COLUMNS.items():
-        ddl = ", ".join(["id BIGINT"] + [f"`{c}` STRING" for c in cols[1:]] + ["object_key STRING"])
+        ddl = ", ".join(["event_time TIMESTAMP", "id BIGINT"] + [f"`{c}` STRING" for c in cols[1:]]
+                        + ["object_key STRING"])
         register_partitioned(spark, t, f"{folder}/lake/{t}", ddl, "object_key", database="menulake_ingested")
     return ingest.ingested_rows(spark, f"{folder}/lake")
 

@@ -9,7 +9,8 @@ repeated notifications add nothing, and ``removed`` events remove nothing.
 
 Outputs are partitioned by object key and written with dynamic partition overwrite, so
 (re)ingesting a key replaces exactly that key's rows, and a micro-batch re-run after a
-failure rewrites the same partitions instead of duplicating them.  The stream's
+failure rewrites the same partitions instead of duplicating them.  Rows carry the event
+time of their version; readers keep the version the registry names.  The stream's
 checkpoint records which batches are done, so a restart continues where it stopped.
 """
 
@@ -50,11 +51,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, lake: str) -> None:
     lines = parse_bodies(first, ["object_key", "event_time", "table_name"])
     lines.persist()
     try:
-        good = lines.where(F.col("reason").isNull()).select("object_key", "table_name", "id", "fields")
+        good = lines.where(F.col("reason").isNull()).select("object_key", "event_time", "table_name", "id", "fields")
         _replace_keys(good, f"{lake}/_rows")
         for t, cols in RAW_TABLE_COLUMNS.items():
             typed = good.where(F.col("table_name") == t).select(
-                "object_key", "id", *[F.col("fields")[i].alias(c) for i, c in enumerate(cols[1:])])
+                "object_key", "event_time", "id", *[F.col("fields")[i].alias(c) for i, c in enumerate(cols[1:])])
             _replace_keys(typed, f"{lake}/{t}")
         bad = lines.where(F.col("reason").isNotNull()).select(
             "object_key", "event_time", "line_no", "reason", "raw_line")
@@ -77,7 +78,14 @@ ROWS_SCHEMA = "object_key string, table_name string, id bigint, fields array<str
 
 
 def ingested_rows(spark: SparkSession, lake: str) -> DataFrame:
-    """All rows ingested so far: object_key, table_name, id, fields."""
+    """All rows ingested so far: object_key, table_name, id, fields.
+
+    Only each key's registered version (its earliest create event) counts, so a key whose
+    earlier event arrived late and held no good line contributes no rows.
+    """
     if not _path_exists(spark, f"{lake}/_rows"):
         return spark.createDataFrame([], ROWS_SCHEMA)
-    return spark.read.parquet(f"{lake}/_rows").select("object_key", "table_name", "id", "fields")
+    current = spark.read.parquet(f"{lake}/_ingested_keys").groupBy("object_key").agg(
+        F.min("event_time").alias("event_time"))
+    rows = spark.read.parquet(f"{lake}/_rows").join(current, ["object_key", "event_time"], "left_semi")
+    return rows.select("object_key", "table_name", "id", "fields")

@@ -81,3 +81,18 @@ def test_ingest_takes_earliest_event_whatever_the_arrival_order(spark, tmp_path)
     assert [(r["object_key"], r["fields"][2]) for r in rows] == [("reviews/a.csv", "early")]
     ingest.start_ingest(spark, str(landing / "one"), lake, ck, files_per_trigger=1).awaitTermination()
     assert ingest.ingested_rows(spark, lake).count() == 1
+
+
+def test_ingest_late_earlier_event_without_good_lines(spark, tmp_path):
+    # Made-up events: the later upload lands first; the earlier upload, arriving later, has only a bad line.
+    schema = "object_key string, bucket string, event_name string, event_time timestamp, size bigint, body string"
+    late = spark.createDataFrame([("reviews/b.csv", "b", "put", None, 1, '"1"|"R"|"u"|"late"|"t"|"5"|"Good"\n')],
+                                 schema).withColumn("event_time", F.to_timestamp(F.lit("2023-02-02 00:00:00")))
+    early = spark.createDataFrame([("reviews/b.csv", "b", "put", None, 1, '"x"|"bad"\n')],
+                                  schema).withColumn("event_time", F.to_timestamp(F.lit("2023-02-01 00:00:00")))
+    landing = str(tmp_path / "landing")
+    late.coalesce(1).write.parquet(landing)
+    early.coalesce(1).write.mode("append").parquet(landing)
+    lake = str(tmp_path / "lake")
+    ingest.start_ingest(spark, landing, lake, str(tmp_path / "ck"), files_per_trigger=1).awaitTermination()
+    assert ingest.ingested_rows(spark, lake).count() == 0
