@@ -194,3 +194,25 @@ d AS (SELECT id, avg(CAST(delivery_rating AS DOUBLE)) AS delivery_rating FROM rs
 SELECT s.id, s.stars, v.review_rating, d.delivery_rating, v.n_reviews,
   s.stars - v.review_rating AS stars_minus_reviews, d.delivery_rating - v.review_rating AS delivery_minus_reviews
 FROM s JOIN v ON s.id = v.id LEFT JOIN d ON s.id = d.id"""
+
+
+def review_gaps(curated: DataFrame) -> DataFrame:
+    """Per restaurant and month: days with reviews and the mean and longest gap since the previous review day.
+
+    Reviews are first reduced to distinct (restaurant, day) pairs, so the window sees at most
+    one row per restaurant and day however many reviews a popular restaurant receives.
+    """
+    days = curated.where(F.col("date").isNotNull()).select("id", "date").distinct()
+    w = Window.partitionBy("id").orderBy("date")
+    gaps = days.withColumn("_gap", F.datediff("date", F.lag("date").over(w)))
+    return gaps.groupBy("id", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("review_days"),
+        F.avg("_gap").alias("mean_gap_days"),
+        F.max("_gap").alias("max_gap_days"))
+
+REVIEW_GAPS_SQL = f"""WITH {CURATED_CTES},
+d AS (SELECT DISTINCT id, date FROM curated WHERE date IS NOT NULL),
+g AS (SELECT id, date, date - lag(date) OVER (PARTITION BY id ORDER BY date) AS gap FROM d)
+SELECT id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS review_days,
+  avg(gap) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY id, date_trunc('month', date)"""

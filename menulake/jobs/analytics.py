@@ -202,3 +202,8 @@ def rating_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     curated = _curated_reviews(spark, data_dir)
     restaurants = M.enrich_restaurants(read_table(spark, data_dir, "food_items"), base)
     return ratings.rating_divergence(base, curated, restaurants)
+
+
+def review_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review days and gaps between them per restaurant and month."""
+    return ratings.review_gaps(_curated_reviews(spark, data_dir))

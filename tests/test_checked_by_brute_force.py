@@ -175,3 +175,29 @@ def test_rating_divergence_matches_python(spark, data_root):
         assert g["n_reviews"] == len(c[i])
         for col, want in (("stars", mean(b[i])), ("review_rating", mean(c[i])), ("delivery_rating", mean(d[i]))):
             assert (g[col] is None and want is None) or abs(g[col] - want) < 1e-9
+
+
+def test_review_gaps_match_python(spark, data_root):
+    import datetime as dt
+
+    from menulake.analytics.ratings import review_gaps
+
+    base = L.curate_listings(raw(spark, data_root, "odd", "restaurant_info")).restaurant_base
+    curated = R.curate_reviews(raw(spark, data_root, "odd", "reviews"), base)
+    got = {(r["id"], r["month"]): (r["review_days"], r["mean_gap_days"], r["max_gap_days"])
+           for r in review_gaps(curated).collect()}
+    days = defaultdict(set)
+    for r in curated.collect():
+        if r["date"] is not None:
+            days[r["id"]].add(r["date"])
+    want = {}
+    for i, ds in days.items():
+        ordered = sorted(ds)
+        per_month = defaultdict(list)
+        for k, d in enumerate(ordered):
+            gap = (d - ordered[k - 1]).days if k else None
+            per_month[(i, dt.date(d.year, d.month, 1))].append(gap)
+        for key, gaps in per_month.items():
+            real = [g for g in gaps if g is not None]
+            want[key] = (len(gaps), sum(real) / len(real) if real else None, max(real) if real else None)
+    assert got == want
