@@ -49,3 +49,12 @@ def test_second_menu_extraction_adds_nothing_for_matched_names(spark, data_root)
                       F.col("name") == F.col("page_name"), "left_semi").select("url").distinct()
     assert second.join(matched.withColumnRenamed("url", "listing_url"), "listing_url", "left_semi").count() == 0
     assert second.count() < first.count()
+
+
+def test_read_published_returns_one_version(spark, data_root):
+    from menulake.sources.publish import read_published
+
+    counts = {r["table_name"]: r["row_count"] for r in
+              curation.refresh_curated_tables(spark, os.path.join(data_root, "sf0.001")).collect()}
+    tables = read_published(spark, job_folder(spark, "curated"), sorted(counts))
+    assert {name: df.count() for name, df in tables.items()} == counts
