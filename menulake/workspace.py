@@ -1,8 +1,8 @@
 """Where jobs put what they write: a folder under the cluster's checkpoint directory.
 
 Jobs never invent a machine-local scratch folder.  The shared location comes from
-``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory); callers that
-run without one, such as unit tests, set it before calling.
+``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory); a session that
+names none gets a folder in its warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
@@ -18,9 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
