@@ -14,6 +14,11 @@ import os
 import re
 
 import numpy as np
+import pyspark
+
+from menulake.operators.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 #: White space as Unicode defines it; str.split() would also split at the separators U+001C to U+001F.
 WHITE = "\t-\r \x85\xa0  -     　"
@@ -35,7 +40,7 @@ class _Numbers(dict):
 class PieceEncoder:
     """Encodes batches of texts with one vocabulary file of the tokenizers library."""
 
-    def __init__(self, path: str, max_pieces: int = 1_500_000):
+    def __init__(self, path: str, max_pieces: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -80,3 +85,18 @@ class PieceEncoder:
         places = np.repeat(self.start[numbers] - ends[:-1], lengths) + np.arange(ends[-1])
         text_ends = ends[np.cumsum([len(p) for p in parts], dtype=np.int64)]
         return self.ids[places], np.diff(text_ends, prepend=0)
+
+
+def encoder(path: str) -> PieceEncoder:
+    """The encoder for a vocabulary file, kept by the Python worker from task to task."""
+    kept = pyspark.__dict__.setdefault("_token_encoders", {})  # this module itself travels anew with each task
+    if path not in kept:
+        kept[path] = PieceEncoder(path)
+    return kept[path]
+
+
+def encode_documents(path: str, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, each followed by the id ``end``, and where each document's ids begin (and the last end)."""
+    ids, lengths = encoder(path).encode([t or "" for t in texts])
+    ends = np.cumsum(lengths)
+    return np.insert(ids, ends, end).astype("<u4"), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
