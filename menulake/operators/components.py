@@ -1,12 +1,15 @@
-"""Connected components of a membership graph, by iterated minimum-label propagation.
+"""Connected components of a membership graph, by hooking smallest labels and pointer jumping.
 
 Input is a bipartite edge list (node, key): two nodes are linked when they share a key.
 Linking each node to its keys instead of to every other member keeps the edge list
 linear in the input even when one key is shared by a third of all nodes, where pairing
-members would be quadratic.  Each round takes, per key, the smallest label among its
-nodes (partial aggregation) and gives each node the smallest label among its keys;
-labels only decrease, and the loop ends when no label changes.  Labels are
-checkpointed every round so the plan does not grow with the number of rounds.
+members would be quadratic.
+
+Every node starts with itself as label.  In each round a node learns the smallest label
+among the members of its keys and passes it on to the node that names its old label; then
+every node takes over the label of its label.  The second step halves the distance to the
+smallest node, so a chain of n links needs about log n rounds.  The loop ends when no label
+changes.  Labels are checkpointed every round, so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -14,13 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menulake.operators.joins import hot_keys, skew_safe_join
+from menulake.operators.joins import skew_safe_join
 from menulake.workspace import checkpoint_root
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, min_hot_rows: int = 100_000
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node of each node's component.
 
     ``nodes`` has column ``node`` (every node, linked or not); ``edges`` has ``node`` and
@@ -28,21 +29,20 @@ def connected_components(
     """
     checkpoint_root(nodes.sparkSession)
     e = edges.select("node", "key").distinct().checkpoint()
-    hot = hot_keys(e, "key", min_hot_rows)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        per_key = (e.join(labels, "node").groupBy("key").agg(F.min("label").alias("_klabel"))
-                   .withColumnRenamed("key", "_key"))
-        reached = skew_safe_join(e, per_key, "key", "_key", hot=hot).groupBy("node").agg(
-            F.min("_klabel").alias("_nlabel"))
-        new = labels.join(reached, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nlabel", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
+    while True:
+        per_key = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("_low"))
+        reached = e.join(per_key, "key").groupBy("node").agg(F.min("_low").alias("_low"))
+        lowered = labels.join(reached, "node", "left").select(
+            "node", "label", F.least("label", "_low").alias("_low"))
+        hooked = lowered.select("node", "_low").unionByName(lowered.select(F.col("label").alias("node"), "_low"))
+        hooked = hooked.groupBy("node").agg(F.min("_low").alias("label")).checkpoint()
+        jumps = hooked.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        new = hooked.join(jumps, "label").select("node", F.least("label", "_next").alias("label")).checkpoint()
+        old = labels.withColumnRenamed("label", "_old")
+        if new.join(old, "node").where(F.col("label") != F.col("_old")).isEmpty():
+            return new.withColumnRenamed("label", "component")
         labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

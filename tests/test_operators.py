@@ -67,7 +67,7 @@ def test_connected_components_match_union_find(spark):
     ndf = spark.createDataFrame([(n,) for n in nodes], "node long")
     edf = spark.createDataFrame(edges, "node long, key string")
     got = {r["node"]: (r["component"], r["size"]) for r in
-           component_sizes(connected_components(ndf, edf, min_hot_rows=5)).collect()}
+           component_sizes(connected_components(ndf, edf)).collect()}
     assert got == {n: (comp[n], size[n]) for n in nodes}
 
 
@@ -92,3 +92,9 @@ def test_near_duplicates_match_brute_force(spark):
     for k, v in got.items():
         assert abs(v - _jaccard(*k)) < 1e-9
     assert len(set(got) & set(want)) >= 0.9 * len(want)
+
+
+def test_a_long_chain_of_links_is_one_component(spark):
+    nodes = spark.createDataFrame([(i,) for i in range(300)], "node long")
+    edges = spark.createDataFrame([(i, k) for i in range(300) for k in (i, i + 1)], "node long, key long")
+    assert connected_components(nodes, edges).where("component != 0").count() == 0
