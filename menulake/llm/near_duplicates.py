@@ -30,7 +30,7 @@ from menulake.workspace import run_folder
 
 ship_with_tasks(__name__)
 
-BINS, BAND_BINS, SMALL_BUCKET, CENTRES = 128, 4, 6, 5
+BINS, BAND_BINS, SMALL_BUCKET, CENTRES = 128, 4, 8, 12
 MARGIN = 0.15  # more than four standard deviations of a similarity estimated from the bins
 SET_BITS = np.uint64(64 - (BINS - 1).bit_length())
 _random = np.random.default_rng(7)
@@ -189,6 +189,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, mo
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, most_broadcast: int = 1_000_000) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows that repeat both doc_id and text count as one document.
+    """
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
+    groups = near_duplicate_groups(docs, words, percent, most_broadcast)
+    gone = write_and_reload(groups.where("not kept").select("doc_id"), run_folder(docs.sparkSession, "dropped_copies"))
+    return docs.join(F.broadcast(gone) if gone.count() <= most_broadcast else gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_groups(spark: SparkSession, lake: str) -> DataFrame:
     """Near-duplicate groups of all documents by their four-word shingles, one document of each kept."""
     return near_duplicate_groups(read_table(spark, lake, "documents"), words=4)

@@ -158,6 +158,19 @@ def score_quality(docs: DataFrame, model: PuClassifier | None, threshold: float
     return rows.mapInArrow(run, f"{fields}, score double, predicted int")
 
 
+def drop_poor(docs: DataFrame, model: PuClassifier | None, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without the documents that score below ``threshold``; all columns stay as they are."""
+    if model is None:
+        return docs
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array(model.score(_features_of(b.column(at))) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(folds: int) -> Column:
     """Fold of a document, from the CRC-32 of its id as text."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
