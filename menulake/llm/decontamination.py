@@ -126,7 +126,7 @@ class BenchmarkIndex:
             begin, stop = max(start, low), min(start + length, int(ends[text]))
             if stop - begin >= 0.8 * length - 1:
                 value = self._similarity(item, words[begin:stop])
-                if value >= similarity:
+                if value >= similarity - 1e-9:  # sums of weights are rounded
                     key = text, self.items[item][0]
                     found[key] = max(found.get(key, (0.0, 0)), (value, begin - low))
         return found
