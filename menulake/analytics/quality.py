@@ -58,12 +58,12 @@ def latest_listing_per_url(listings: DataFrame) -> DataFrame:
     return latest.unionByName(loose)
 
 
-def latest_page_per_url(pages: DataFrame, urls: DataFrame | None = None, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def latest_page_per_url(pages: DataFrame, urls: DataFrame | None = None, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """The newest fetch of every url (or of the urls in ``urls.url``) and how many fetches it has.
 
     Over a Parquet scan, the winning physical row of each url (file and row index) is chosen
     from url, fetch time and row position only; the page bodies are then fetched by that row
-    id, so HTML is never sorted.  When the winners fit under ``max_broadcast_rows`` (counted
+    id, so HTML is never sorted.  When the winners fit under ``max_broadcast_bytes`` (measured
     first) they are broadcast and the bodies are probed where they are read, without a
     shuffle; otherwise a shuffled hash join builds on the winners.  Other inputs take the
     newest (fetched_at, html) per url in one aggregation.
@@ -87,7 +87,7 @@ def latest_page_per_url(pages: DataFrame, urls: DataFrame | None = None, max_bro
     bodies = located.select("_file", "_row", "url", "html", "fetched_at")
     if urls is not None:
         winners = winners.checkpoint()
-        joined = join_checked_small(bodies, winners, ["_file", "_row"], "inner", max_rows=max_broadcast_rows)
+        joined = join_checked_small(bodies, winners, ["_file", "_row"], "inner", max_bytes=max_broadcast_bytes)
     else:
         joined = bodies.join(winners.hint("shuffle_hash"), ["_file", "_row"], "inner")
     return joined.select("url", "html", "fetched_at", "fetch_count")

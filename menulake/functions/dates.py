@@ -22,9 +22,8 @@ MONTHS = {
     "Jul": "07", "Aug": "08", "Sep": "09", "Oct": "10", "Nov": "11", "Dec": "12",
 }
 
-# Bounds on the amount so that date arithmetic stays within years 1..9999.
-_MAX_DAYS = 700_000
-_MAX_MONTHS = 24_000
+FIRST_DAY = dt.date(1, 1, 1)
+LAST_DAY = dt.date(9999, 12, 31)
 
 
 def _col(c) -> Column:
@@ -43,9 +42,13 @@ def review_date(phrase, anchor: dt.date = DEFAULT_ANCHOR) -> Column:
     """DATE of a review's date phrase, anchored at ``anchor``; NULL when it does not resolve."""
     t0, t1, t2 = date_tokens(phrase)
     anchor_col = F.lit(anchor)
-    amount = F.when(t0.rlike(r"^[+-]?[0-9]+$"), t0.try_cast("int"))
-    by_days = F.when(F.abs(amount) <= _MAX_DAYS, F.date_sub(anchor_col, amount))
-    by_months = F.when(F.abs(amount) <= _MAX_MONTHS, F.add_months(anchor_col, -amount))
+    amount = F.when(t0.rlike(r"^[+-]?[0-9]+$"), t0.try_cast("bigint"))
+    # The amounts that keep the date within years 1 to 9999; compared as BIGINT, so nothing overflows.
+    in_days = amount.between(-(LAST_DAY - anchor).days, (anchor - FIRST_DAY).days)
+    month_no = anchor.year * 12 + anchor.month - 1
+    in_months = amount.between(month_no - (9999 * 12 + 11), month_no - 12)
+    by_days = F.date_sub(anchor_col, F.when(in_days, amount).cast("int"))
+    by_months = F.add_months(anchor_col, -F.when(in_months, amount).cast("int"))
     relative = (
         F.when(t1.isin("day", "days"), by_days)
         .when(t1.isin("month", "months"), by_months)
@@ -68,16 +71,19 @@ def review_date_sql(phrase: str, anchor: dt.date = DEFAULT_ANCHOR) -> str:
     """Reference DuckDB expression for ``review_date`` of the text expression ``phrase``."""
     t = f"string_split(replace(replace({phrase}, 'one', '1'), 'yesterday', '1 days ago'), ' ')"
     a = f"DATE '{anchor.isoformat()}'"
-    amount = f"(CASE WHEN regexp_full_match({t}[1], '[+-]?[0-9]+') THEN try_cast({t}[1] AS INTEGER) END)"
+    amount = f"(CASE WHEN regexp_full_match({t}[1], '[+-]?[0-9]+') THEN try_cast({t}[1] AS BIGINT) END)"
+    in_days = f"BETWEEN {-(LAST_DAY - anchor).days} AND {(anchor - FIRST_DAY).days}"
+    month_first = anchor.year * 12 + anchor.month - 1
+    in_months = f"BETWEEN {month_first - (9999 * 12 + 11)} AND {month_first - 12}"
     months = ", ".join(f"'{k}'" for k in MONTHS)
     month_no = "CASE " + " ".join(f"WHEN {t}[1] = '{k}' THEN '{v}'" for k, v in MONTHS.items()) + " END"
     day = f"replace({t}[2], ',', '')"
     year = f"(CASE WHEN regexp_full_match({t}[3], '[+-]?[0-9]+') THEN try_cast({t}[3] AS INTEGER) END)"
     return f"""(CASE WHEN len({t}) >= 3 THEN (CASE
       WHEN {t}[3] = 'ago' THEN (CASE
-        WHEN {t}[2] IN ('day', 'days') AND abs({amount}) <= {_MAX_DAYS} THEN CAST({a} - {amount} AS DATE)
-        WHEN {t}[2] IN ('month', 'months') AND abs({amount}) <= {_MAX_MONTHS}
-          THEN CAST({a} - to_months({amount}) AS DATE)
+        WHEN {t}[2] IN ('day', 'days') AND {amount} {in_days} THEN CAST({a} - CAST({amount} AS INTEGER) AS DATE)
+        WHEN {t}[2] IN ('month', 'months') AND {amount} {in_months}
+          THEN CAST({a} - to_months(CAST({amount} AS INTEGER)) AS DATE)
         WHEN {t}[2] IN ('hour', 'hours') THEN {a} END)
       WHEN {t}[1] IN ({months}) AND regexp_full_match({day}, '[0-9]{{2}}') AND {year} BETWEEN 1000 AND 9999
         THEN CAST(try_strptime(CAST({year} AS VARCHAR) || '-' || ({month_no}) || '-' || {day}, '%Y-%m-%d') AS DATE)

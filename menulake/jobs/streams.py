@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menulake.schemas import RAW_TABLE_COLUMNS
-from menulake.sources.catalog import register_partitioned
 from menulake.sources.tables import table_path
 from menulake.streaming import ingest, pages, reviews
 from menulake.workspace import run_folder
@@ -22,11 +20,8 @@ def _run(query) -> None:
 def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each new landed CSV object's rows once to the raw lake tables."""
     folder = run_folder(spark, "ingest_on_arrival")
-    _run(ingest.start_ingest(spark, table_path(data_dir, "landed_objects"), f"{folder}/lake", f"{folder}/checkpoint"))
-    for t, cols in RAW_TABLE_COLUMNS.items():
-        ddl = ", ".join(["event_time TIMESTAMP", "id BIGINT"] + [f"`{c}` STRING" for c in cols[1:]]
-                        + ["object_key STRING"])
-        register_partitioned(spark, t, f"{folder}/lake/{t}", ddl, "object_key", database="menulake_ingested")
+    _run(ingest.start_ingest(spark, table_path(data_dir, "landed_objects"), f"{folder}/lake", f"{folder}/checkpoint",
+                             database="menulake_ingested"))
     return ingest.ingested_rows(spark, f"{folder}/lake")
 
 

@@ -1,13 +1,13 @@
 """Joins that stay fast when one key holds a large share of the rows, or one side is small.
 
-``skew_safe_join`` finds the heaviest keys of the large side with one aggregation
-(partial counts are combined map-side, then a bounded top-k is taken), spreads each hot
-key's rows over ``buckets`` salt values and copies the matching rows of the other side
-to every salt.  Keys that are not hot join as usual.  Nothing unbounded reaches the
-driver: at most ``max_hot_keys`` keys are collected.
+``skew_safe_join`` finds the heavy keys of the large side with one aggregation (partial
+counts are combined map-side), spreads each hot key's rows over ``buckets`` salt values and
+copies the matching rows of the other side to every salt.  A key is hot when it holds at
+least ``min_share`` of all rows, so there can be at most 1 / ``min_share`` of them and only
+these reach the driver.  Keys that are not hot join as usual.
 
-``join_checked_small`` broadcasts the small side only after counting it, and falls back
-to a shuffled join beyond ``max_rows``.
+``join_checked_small`` broadcasts the small side only after measuring its bytes, and falls
+back to a shuffled join beyond ``max_bytes``.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_hot_keys: int = 64) -> list:
-    """Values of ``key`` that occur in at least ``min_rows`` rows, heaviest first, at most ``max_hot_keys``."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.where(F.col("_n") >= min_rows).orderBy(F.desc("_n")).limit(max_hot_keys)
-    return [r[0] for r in top.collect()]
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Values of ``key`` that occur in at least ``min_share`` of the rows with a key."""
+    keyed = df.select(key).where(F.col(key).isNotNull())
+    least = keyed.count() * min_share
+    return [r[0] for r in keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least).collect()]
 
 
 def skew_safe_join(
@@ -32,19 +32,16 @@ def skew_safe_join(
     small_key: str,
     how: str = "inner",
     buckets: int = 32,
-    min_rows: int = 100_000,
-    max_hot_keys: int = 64,
-    hot: list | None = None,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on one key, salting the hot keys of ``big``.
 
     ``how`` is ``inner`` or ``left`` (every ``big`` row kept).  The salt of a ``big`` row
-    is a hash of its whole content, so a retried task reproduces it.  The result has the
-    columns of both sides; key columns keep their own names.  ``hot`` may pass keys found
-    earlier (for joins repeated in a loop).
+    is a hash of its whole content, so a retried task reproduces it; keep an id among its
+    columns where rows repeat.  The result has the columns of both sides; key columns keep
+    their own names.
     """
-    if hot is None:
-        hot = hot_keys(big, big_key, min_rows, max_hot_keys) if buckets > 1 else []
+    hot = hot_keys(big, big_key, min_share) if buckets > 1 else []
     if not hot:
         return big.join(small, big[big_key] == small[small_key], how)
     is_hot_big = F.col(big_key).isin(hot)
@@ -62,9 +59,8 @@ def skew_safe_join(
 
 
 def join_checked_small(
-    big: DataFrame, small: DataFrame, on: Column | str | list, how: str = "left", max_rows: int = 2_000_000
+    big: DataFrame, small: DataFrame, on: Column | str | list, how: str = "left", max_bytes: int = 64 << 20
 ) -> DataFrame:
-    """Join, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
-    n = small.count()
-    right = F.broadcast(small) if n <= max_rows else small
-    return big.join(right, on, how)
+    """Join, broadcasting ``small`` only when its rows, as text, take at most ``max_bytes``."""
+    size = small.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= max_bytes else small, on, how)

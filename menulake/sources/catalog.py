@@ -67,6 +67,12 @@ def register_partitioned(spark: SparkSession, name: str, path: str, columns_ddl:
     spark.catalog.refreshTable(full)
 
 
+def register_view(spark: SparkSession, name: str, query: str, database: str = RAW_DATABASE) -> None:
+    """Name the result of ``query`` as ``database.name``, replacing only an earlier view."""
+    ensure_database(spark, database)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
+
 def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
     """Name each DataFrame as a temporary view and run ``sql`` over them."""
     for name, df in views.items():

@@ -100,3 +100,17 @@ DATE_CASES = [
 def test_review_dates(spark):
     got = one_col(spark, [c[0] for c in DATE_CASES], dates.review_date)
     assert got == [c[1] for c in DATE_CASES]
+
+
+def test_any_amount_of_days_or_months_within_the_calendar(spark):
+    phrases = ["710000 days ago", "-2000000 days ago", "24200 months ago", "-2147483648 days ago", "99999999999 months ago",
+               "738000 days ago", "738565 days ago"]
+    got = one_col(spark, phrases, dates.review_date)
+    day = dates.DEFAULT_ANCHOR
+    assert got == [day - dt.timedelta(710000), day + dt.timedelta(2000000), dt.date(6, 6, 15), None, None,
+                   day - dt.timedelta(738000), dt.date(1, 1, 1) if day.toordinal() == 738566 else None]
+
+
+def test_an_hour_beyond_all_numbers_is_no_time(spark):
+    got = one_col(spark, ["9223372036854775807pm", "9223372036854775807:10pm"], lambda c: hours.opening_hours(c)["opening_time"])
+    assert got == [None, None]

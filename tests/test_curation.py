@@ -64,10 +64,10 @@ def test_salted_joins_match_plain_joins(spark):
     listings, food_items, reviews = shared_name_tables(spark)
     base = L.curate_listings(listings).restaurant_base
     plain = sorted(map(tuple, M.link_items(food_items, base, buckets=1).collect()))
-    salted = sorted(map(tuple, M.link_items(food_items, base, buckets=4, min_rows=1).collect()))
+    salted = sorted(map(tuple, M.link_items(food_items, base, buckets=4, min_share=0.05).collect()))
     assert plain == salted
     plain_r = sorted(map(tuple, R.curate_reviews(reviews, base, buckets=1).collect()))
-    salted_r = sorted(map(tuple, R.curate_reviews(reviews, base, buckets=4, min_rows=1).collect()))
+    salted_r = sorted(map(tuple, R.curate_reviews(reviews, base, buckets=4, min_share=0.05).collect()))
     assert plain_r == salted_r
 
 

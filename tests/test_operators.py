@@ -19,7 +19,7 @@ def test_skew_safe_join_equals_join(spark):
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "k2 string, v int")
     for how in ("inner", "left"):
         want = sorted(map(tuple, big.join(small, big.k == small.k2, how).collect()), key=str)
-        got = sorted(map(tuple, skew_safe_join(big, small, "k", "k2", how=how, buckets=8, min_rows=10).collect()),
+        got = sorted(map(tuple, skew_safe_join(big, small, "k", "k2", how=how, buckets=8, min_share=0.1).collect()),
                      key=str)
         assert got == want
 

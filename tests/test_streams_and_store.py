@@ -1,7 +1,9 @@
 """Streaming jobs survive restarts; the database store round-trips rows exactly."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from menulake.analytics.quality import dedup_reviews
@@ -94,5 +96,22 @@ def test_ingest_late_earlier_event_without_good_lines(spark, tmp_path):
     late.coalesce(1).write.parquet(landing)
     early.coalesce(1).write.mode("append").parquet(landing)
     lake = str(tmp_path / "lake")
-    ingest.start_ingest(spark, landing, lake, str(tmp_path / "ck"), files_per_trigger=1).awaitTermination()
-    assert ingest.ingested_rows(spark, lake).count() == 0
+    ingest.start_ingest(spark, landing, lake, str(tmp_path / "ck"), files_per_trigger=1,
+                        database="ingest_test_late").awaitTermination()
+    assert ingest.ingested_rows(spark, lake).count() == spark.table("ingest_test_late.reviews").count() == 0
+
+
+@pytest.mark.parametrize("with_csv", [True, False])
+def test_ingest_of_batches_without_csv_files(spark, tmp_path, with_csv):
+    # Made-up events: a text file lands first, and perhaps an export in the next batch.
+    schema = "object_key string, bucket string, event_name string, event_time timestamp, size bigint, body string"
+    when = dt.datetime(2023, 2, 1)
+    landing, lake, database = str(tmp_path / "landing"), str(tmp_path / "lake"), f"ingest_test_{with_csv}"
+    spark.createDataFrame([("README.txt", "b", "put", when, 1, "hello")], schema).coalesce(1).write.parquet(landing)
+    if with_csv:
+        rows = [("reviews/c.csv", "b", "put", when, 1, '"1"|"R"|"u"|"fine"|"t"|"5"|"Good"\n')]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+    ingest.start_ingest(spark, landing, lake, str(tmp_path / "ck"), files_per_trigger=1, database=database).awaitTermination()
+    returned = [(r["table_name"], r["id"]) for r in ingest.ingested_rows(spark, lake).collect()]
+    catalogued = [(t, r["id"]) for t in ("restaurant_info", "food_items", "reviews") for r in spark.table(f"{database}.{t}").collect()]
+    assert returned == catalogued == ([("reviews", 1)] if with_csv else [])
