@@ -1,32 +1,54 @@
-"""Rating and review-volume analyses over curated and raw reviews.
+"""Rating and review-volume analyses over linked and raw reviews.
 
-Per-restaurant time series are first reduced to one row per (restaurant, day) or
-(restaurant, month) with partial aggregation, so a restaurant holding a large share of
-all reviews contributes one row per day to the window steps, not one row per review.
+Reviews are counted by restaurant name, date and rating before they are linked to listings
+(``linked_ratings``), so no analysis reads or moves a review's text, and a restaurant with a
+large share of all reviews joins as a few rows per day.  ``n`` is the number of curated
+reviews that a linked row stands for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from menulake.functions.dates import review_date_sql
+from menulake.functions.dates import review_date, review_date_sql
 from menulake.functions.hours import opening_hours_ctes
+from menulake.functions.numbers import lenient_float
+from menulake.functions.text import pseudonymize_user
 from menulake.plans.listings import LISTING_CTES
 
 
-def _rated(curated: DataFrame) -> DataFrame:
-    return curated.where(F.col("date").isNotNull() & F.col("ratings").isNotNull())
+def linked_ratings(reviews: DataFrame, base: DataFrame, by_user: bool = False) -> DataFrame:
+    """(id, date, ratings, n) of the curated reviews of each restaurant; ``by_user`` adds hashed_user_name."""
+    user = [pseudonymize_user("user_name").alias("hashed_user_name")] if by_user else []
+    facts = reviews.where(F.col("restaurant_name").isNotNull()).groupBy(
+        F.col("restaurant_name").alias("name"), review_date("timestamp").alias("date"),
+        lenient_float("ratings").alias("ratings"), *user).agg(F.count(F.lit(1)).alias("_reviews"))
+    listed = base.where(F.col("name").isNotNull()).groupBy("name", "id").agg(F.count(F.lit(1)).alias("_listings"))
+    return facts.join(listed, "name").withColumn("n", F.col("_reviews") * F.col("_listings")).drop(
+        "name", "_reviews", "_listings")
 
 
-def sentiment_by_month(curated: DataFrame) -> DataFrame:
+def _rated(linked: DataFrame) -> DataFrame:
+    return linked.where(F.col("date").isNotNull() & F.col("ratings").isNotNull())
+
+
+def _reviews_where(condition) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
+def _rating_sum() -> Column:
+    return F.sum(F.col("ratings").cast("double") * F.col("n"))
+
+
+def sentiment_by_month(linked: DataFrame) -> DataFrame:
     """Shares of high (>= 4), middle and low (<= 2) ratings per restaurant and month."""
     r = F.col("ratings")
-    agg = _rated(curated).groupBy("id", F.trunc("date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.count_if(r >= 4).alias("_hi"),
-        F.count_if((r > 2) & (r < 4)).alias("_mid"),
-        F.count_if(r <= 2).alias("_lo"),
+    agg = _rated(linked).groupBy("id", F.trunc("date", "month").alias("month")).agg(
+        F.sum("n").alias("n_reviews"),
+        _reviews_where(r >= 4).alias("_hi"),
+        _reviews_where((r > 2) & (r < 4)).alias("_mid"),
+        _reviews_where(r <= 2).alias("_lo"),
     )
     n = F.col("n_reviews")
     return agg.select(
@@ -36,11 +58,11 @@ def sentiment_by_month(curated: DataFrame) -> DataFrame:
     )
 
 
-def restaurant_review_stats(curated: DataFrame) -> DataFrame:
+def restaurant_review_stats(linked: DataFrame) -> DataFrame:
     """Per restaurant id: volume, rated volume, mean rating, date span and distinct reviewers."""
-    per_user = curated.groupBy("id", "hashed_user_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("ratings").alias("_nr"),
-        F.sum(F.col("ratings").cast("double")).alias("_s"),
+    per_user = linked.groupBy("id", "hashed_user_name").agg(
+        F.sum("n").alias("_n"), _reviews_where(F.col("ratings").isNotNull()).alias("_nr"),
+        _rating_sum().alias("_s"),
         F.min("date").alias("_d0"), F.max("date").alias("_d1"))
     agg = per_user.groupBy("id").agg(
         F.sum("_n").alias("n_reviews"), F.sum("_nr").alias("n_rated"), F.sum("_s").alias("_s"),
@@ -52,11 +74,11 @@ def restaurant_review_stats(curated: DataFrame) -> DataFrame:
         "first_date", "last_date", "reviewers")
 
 
-def reviews_per_day(curated: DataFrame) -> DataFrame:
-    """Daily review count, distinct restaurants and mean rating of dated curated reviews."""
-    per_id = curated.where(F.col("date").isNotNull()).groupBy("date", "id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("ratings").alias("_nr"),
-        F.sum(F.col("ratings").cast("double")).alias("_s"))
+def reviews_per_day(linked: DataFrame) -> DataFrame:
+    """Daily review count, distinct restaurants and mean rating of dated linked reviews."""
+    per_id = linked.where(F.col("date").isNotNull()).groupBy("date", "id").agg(
+        F.sum("n").alias("_n"), _reviews_where(F.col("ratings").isNotNull()).alias("_nr"),
+        _rating_sum().alias("_s"))
     agg = per_id.groupBy("date").agg(
         F.sum("_n").alias("n_reviews"), F.count(F.lit(1)).alias("n_restaurants"),
         F.sum("_nr").alias("_nr"), F.sum("_s").alias("_s"))
@@ -64,20 +86,20 @@ def reviews_per_day(curated: DataFrame) -> DataFrame:
                       F.when(F.col("_nr") > 0, F.col("_s") / F.col("_nr")).alias("avg_rating"))
 
 
-def rolling_rating_30d(curated: DataFrame, days: int = 30) -> DataFrame:
+def rolling_rating_30d(linked: DataFrame, days: int = 30) -> DataFrame:
     """Trailing ``days``-day review count and mean rating per restaurant on each day it has reviews."""
-    daily = _rated(curated).groupBy("id", "date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("ratings").cast("double")).alias("_s"))
+    daily = _rated(linked).groupBy("id", "date").agg(
+        F.sum("n").alias("_n"), _rating_sum().alias("_s"))
     w = Window.partitionBy("id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     return daily.select(
         "id", "date", F.sum("_n").over(w).alias("n_30d"),
         (F.sum("_s").over(w) / F.sum("_n").over(w)).alias("avg_30d"))
 
 
-def monthly_rating_change(curated: DataFrame) -> DataFrame:
+def monthly_rating_change(linked: DataFrame) -> DataFrame:
     """Mean rating per restaurant and month, with the previous month that has ratings and the change."""
-    monthly = _rated(curated).groupBy("id", F.trunc("date", "month").alias("month")).agg(
-        F.avg(F.col("ratings").cast("double")).alias("avg_rating"))
+    monthly = _rated(linked).groupBy("id", F.trunc("date", "month").alias("month")).agg(
+        (_rating_sum() / F.sum("n")).alias("avg_rating"))
     w = Window.partitionBy("id").orderBy("month")
     out = monthly.select(
         "id", "month", "avg_rating",
@@ -161,15 +183,16 @@ SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, user_name) AS INTEGER) A
 FROM u ORDER BY n_reviews DESC, user_name LIMIT 100"""
 
 
-def rating_divergence(base: DataFrame, curated: DataFrame, restaurants: DataFrame) -> DataFrame:
+def rating_divergence(base: DataFrame, linked: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Per restaurant id: listing stars, mean review rating and mean delivery rating, and their gaps.
 
     A listing whose stars sit far above what its own reviewers give is a trust problem worth
     flagging.  Reviews and menu headers are reduced to one row per id before the joins.
     """
     stars = base.groupBy("id").agg(F.avg(F.col("stars").cast("double")).alias("stars"))
-    reviews = curated.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.avg(F.col("ratings").cast("double")).alias("review_rating"))
+    rated = _reviews_where(F.col("ratings").isNotNull())
+    reviews = linked.groupBy("id").agg(
+        F.sum("n").alias("n_reviews"), F.when(rated > 0, _rating_sum() / rated).alias("review_rating"))
     delivery = restaurants.groupBy("id").agg(F.avg(F.col("delivery_rating").cast("double")).alias("delivery_rating"))
     out = stars.join(reviews, "id", "inner").join(delivery, "id", "left")
     return out.select(
@@ -196,13 +219,13 @@ SELECT s.id, s.stars, v.review_rating, d.delivery_rating, v.n_reviews,
 FROM s JOIN v ON s.id = v.id LEFT JOIN d ON s.id = d.id"""
 
 
-def review_gaps(curated: DataFrame) -> DataFrame:
+def review_gaps(linked: DataFrame) -> DataFrame:
     """Per restaurant and month: days with reviews and the mean and longest gap since the previous review day.
 
     Reviews are first reduced to distinct (restaurant, day) pairs, so the window sees at most
     one row per restaurant and day however many reviews a popular restaurant receives.
     """
-    days = curated.where(F.col("date").isNotNull()).select("id", "date").distinct()
+    days = linked.where(F.col("date").isNotNull()).select("id", "date").distinct()
     w = Window.partitionBy("id").orderBy("date")
     gaps = days.withColumn("_gap", F.datediff("date", F.lag("date").over(w)))
     return gaps.groupBy("id", F.trunc("date", "month").alias("month")).agg(

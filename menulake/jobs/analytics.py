@@ -10,7 +10,6 @@ from menulake.jobs.curation import raw_from_catalog
 from menulake.operators.similarity import near_duplicate_pairs
 from menulake.plans import listings as L
 from menulake.plans import menus as M
-from menulake.plans import reviews as R
 from menulake.sources.tables import read_table, write_and_reload
 from menulake.workspace import run_folder
 
@@ -28,11 +27,9 @@ def _items(spark: SparkSession, data_dir: str, base: DataFrame) -> DataFrame:
     return M.link_items(read_table(spark, data_dir, "food_items"), base)
 
 
-def _curated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated reviews, written once so later filters read Parquet instead of re-parsing."""
+def _linked_ratings(spark: SparkSession, data_dir: str, by_user: bool = False) -> DataFrame:
     base, _ = _base_and_bridge(spark, data_dir)
-    curated = R.curate_reviews(read_table(spark, data_dir, "reviews"), base)
-    return write_and_reload(curated, f"{run_folder(spark, 'curate_reviews')}/reviews")
+    return ratings.linked_ratings(read_table(spark, data_dir, "reviews"), base, by_user)
 
 
 def cuisine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,27 +95,27 @@ def open_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """High, middle and low rating shares per restaurant and month."""
-    return ratings.sentiment_by_month(_curated_reviews(spark, data_dir))
+    return ratings.sentiment_by_month(_linked_ratings(spark, data_dir))
 
 
 def restaurant_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review volume, mean rating, date span and reviewers per restaurant."""
-    return ratings.restaurant_review_stats(_curated_reviews(spark, data_dir))
+    return ratings.restaurant_review_stats(_linked_ratings(spark, data_dir, by_user=True))
 
 
 def reviews_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily review volume and mean rating."""
-    return ratings.reviews_per_day(_curated_reviews(spark, data_dir))
+    return ratings.reviews_per_day(_linked_ratings(spark, data_dir))
 
 
 def rolling_rating_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 30-day mean rating per restaurant and review day."""
-    return ratings.rolling_rating_30d(_curated_reviews(spark, data_dir))
+    return ratings.rolling_rating_30d(_linked_ratings(spark, data_dir))
 
 
 def monthly_rating_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change of each restaurant's mean rating."""
-    return ratings.monthly_rating_change(_curated_reviews(spark, data_dir))
+    return ratings.monthly_rating_change(_linked_ratings(spark, data_dir))
 
 
 def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,11 +196,11 @@ def review_term_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing stars against review and delivery ratings per reviewed restaurant."""
     base, _ = _base_and_bridge(spark, data_dir)
-    curated = _curated_reviews(spark, data_dir)
+    linked = _linked_ratings(spark, data_dir)
     restaurants = M.enrich_restaurants(read_table(spark, data_dir, "food_items"), base)
-    return ratings.rating_divergence(base, curated, restaurants)
+    return ratings.rating_divergence(base, linked, restaurants)
 
 
 def review_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review days and gaps between them per restaurant and month."""
-    return ratings.review_gaps(_curated_reviews(spark, data_dir))
+    return ratings.review_gaps(_linked_ratings(spark, data_dir))

@@ -11,8 +11,8 @@ from menulake.operators import frontier
 from menulake.operators.html import extract_records
 from menulake.plans import extraction as X
 from menulake.schemas import FOOD_ITEMS_COLUMNS, RESTAURANT_INFO_COLUMNS, REVIEWS_COLUMNS
-from menulake.sources.append import append_rows, number_after_max
-from menulake.sources.tables import read_table
+from menulake.sources.append import append_rows, number_after_max, with_appended
+from menulake.sources.tables import read_table, write_and_reload
 from menulake.workspace import run_folder
 
 LISTING_COMPARED = ["name", "discount", "categories", "cost", "orders_placed", "stars", "timings"]
@@ -77,42 +77,45 @@ def review_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append(spark: SparkSession, rows: DataFrame, existing: DataFrame, order: list, table: str,
-            columns: list[str]) -> DataFrame:
+            columns: list[str], target: str | None) -> DataFrame:
     numbered = number_after_max(rows, existing, order)
     folder = run_folder(spark, "extracted")
-    numbered.write.mode("overwrite").parquet(f"{folder}/{table}_rows")
-    written = spark.read.parquet(f"{folder}/{table}_rows")
-    append_rows(written, columns, f"{folder}/{table}")
+    written = write_and_reload(numbered, f"{folder}/{table}_rows")
+    append_rows(written, columns, f"{target or folder}/{table}")
     return written
 
 
-def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing cards of the stored listing pages, appended to restaurant_info with new ids."""
+def extract_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Listing cards of the stored listing pages, appended to restaurant_info with new ids.
+
+    The raw table is the lake's table and what earlier runs appended under ``target``; without a
+    target the new rows go to a folder of this run.  The two jobs below work alike.
+    """
     rows = X.extract_listings(read_table(spark, data_dir, "web_pages"))
-    existing = read_table(spark, data_dir, "restaurant_info")
+    existing = with_appended(read_table(spark, data_dir, "restaurant_info"), target, "restaurant_info")
     written = _append(spark, rows, existing, [F.col("page_url"), F.col("pos")], "restaurant_info",
-                      RESTAURANT_INFO_COLUMNS)
+                      RESTAURANT_INFO_COLUMNS, target)
     return written.select("page_url", "pos", "name", "url", "discount", "categories", "cost", "orders_placed",
                           "stars", "timings")
 
 
-def extract_menus_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_menus_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """New raw menu rows for listings without menu rows, appended to food_items with new ids."""
-    t = {n: read_table(spark, data_dir, n) for n in ("restaurant_info", "food_items", "web_pages")}
-    rows = X.extract_menus_incremental(t["restaurant_info"], t["food_items"], t["web_pages"])
+    t = {n: with_appended(read_table(spark, data_dir, n), target, n) for n in ("restaurant_info", "food_items")}
+    rows = X.extract_menus_incremental(t["restaurant_info"], t["food_items"], read_table(spark, data_dir, "web_pages"))
     rows = rows.withColumn("_k", F.monotonically_increasing_id())
     written = _append(spark, rows, t["food_items"], [F.col("listing_url"), F.col("_k"), F.col("pos")],
-                      "food_items", FOOD_ITEMS_COLUMNS)
+                      "food_items", FOOD_ITEMS_COLUMNS, target)
     return written.drop("_k", "id")
 
 
-def extract_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_reviews_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """New raw review rows from stored review pages of listings without reviews, appended with new ids."""
-    t = {n: read_table(spark, data_dir, n) for n in ("restaurant_info", "reviews", "web_pages")}
-    rows = X.extract_reviews_incremental(t["restaurant_info"], t["reviews"], t["web_pages"])
+    t = {n: with_appended(read_table(spark, data_dir, n), target, n) for n in ("restaurant_info", "reviews")}
+    rows = X.extract_reviews_incremental(t["restaurant_info"], t["reviews"], read_table(spark, data_dir, "web_pages"))
     rows = rows.withColumn("_k", F.monotonically_increasing_id())
     written = _append(spark, rows, t["reviews"], [F.col("page_url"), F.col("review_key"), F.col("_k")],
-                      "reviews", REVIEWS_COLUMNS)
+                      "reviews", REVIEWS_COLUMNS, target)
     return written.drop("_k", "id")
 
 

@@ -15,6 +15,16 @@ def number_after_max(new_rows: DataFrame, existing: DataFrame, order: list[Colum
     return with_sequence(new_rows, order, name="id", start=current + 1)
 
 
+def with_appended(table: DataFrame, target: str | None, name: str) -> DataFrame:
+    """``table`` and the rows that earlier runs appended under ``target``; without a target, ``table`` alone."""
+    if target is None:
+        return table
+    spark, columns = table.sparkSession, table.columns
+    empty = spark.createDataFrame([], table.schema)
+    append_rows(empty, columns, f"{target}/{name}")  # the folder exists from the first run on
+    return table.unionByName(spark.read.schema(table.schema).parquet(f"{target}/{name}"))
+
+
 def append_rows(rows: DataFrame, columns: list[str], target: str) -> str:
     """Append ``rows`` (projected to the raw table's ``columns``) as new Parquet files under ``target``."""
     return write_parquet(rows.select(*columns), target, mode="append")

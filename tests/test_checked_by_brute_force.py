@@ -9,6 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from menulake.analytics.ratings import linked_ratings
 from menulake.jobs import analytics
 from menulake.plans import listings as L
 from menulake.plans import reviews as R
@@ -75,7 +76,8 @@ def test_review_stats_match_python(spark, data_root):
     curated = R.curate_reviews(raw(spark, data_root, lake, "reviews"), base).collect()
     from menulake.analytics.ratings import restaurant_review_stats
 
-    got = {r["id"]: r for r in restaurant_review_stats(spark.createDataFrame(curated)).collect()}
+    linked = linked_ratings(raw(spark, data_root, lake, "reviews"), base, by_user=True)
+    got = {r["id"]: r for r in restaurant_review_stats(linked).collect()}
     by_id = defaultdict(list)
     for r in curated:
         by_id[r["id"]].append(r)
@@ -157,7 +159,7 @@ def test_rating_divergence_matches_python(spark, data_root):
     base = L.curate_listings(raw(spark, data_root, "odd", "restaurant_info")).restaurant_base
     curated = R.curate_reviews(raw(spark, data_root, "odd", "reviews"), base)
     restaurants = enrich_restaurants(raw(spark, data_root, "odd", "food_items"), base)
-    got = {r["id"]: r for r in rating_divergence(base, curated, restaurants).collect()}
+    got = {r["id"]: r for r in rating_divergence(base, linked_ratings(raw(spark, data_root, "odd", "reviews"), base), restaurants).collect()}
 
     def mean(xs):
         xs = [float(x) for x in xs if x is not None]
@@ -185,7 +187,7 @@ def test_review_gaps_match_python(spark, data_root):
     base = L.curate_listings(raw(spark, data_root, "odd", "restaurant_info")).restaurant_base
     curated = R.curate_reviews(raw(spark, data_root, "odd", "reviews"), base)
     got = {(r["id"], r["month"]): (r["review_days"], r["mean_gap_days"], r["max_gap_days"])
-           for r in review_gaps(curated).collect()}
+           for r in review_gaps(linked_ratings(raw(spark, data_root, "odd", "reviews"), base)).collect()}
     days = defaultdict(set)
     for r in curated.collect():
         if r["date"] is not None:

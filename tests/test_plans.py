@@ -4,6 +4,7 @@ import contextlib
 import io
 import os
 
+from menulake.analytics.ratings import linked_ratings
 from menulake.plans import extraction as X
 from menulake.plans import listings as L
 from menulake.plans import menus as M
@@ -51,3 +52,9 @@ def test_listing_scan_is_pruned(spark, data_root):
     plan = plan_of(L.curate_listings(t["restaurant_info"]).restaurant_base)
     assert "ReadSchema: struct<id:bigint,name:string,url:string,discount:string,cost:string,orders_placed:string," \
            "stars:string>" in plan
+
+
+def test_rating_analyses_never_read_review_texts(spark, data_root):
+    t = tables(spark, data_root)
+    plan = plan_of(linked_ratings(t["reviews"], L.curate_listings(t["restaurant_info"]).restaurant_base, by_user=True))
+    assert "ReadSchema: struct<restaurant_name:string,user_name:string,timestamp:string,ratings:string>" in plan

@@ -2,7 +2,7 @@
 
 import os
 
-from menulake.jobs import curation, landing
+from menulake.jobs import curation, landing, pages
 from menulake.sources.publish import current_version
 from menulake.workspace import job_folder
 
@@ -32,23 +32,17 @@ def test_upsert_rerun_changes_nothing(spark, data_root):
     assert a.groupBy("id").count().where("count > 1").count() == 0
 
 
-def test_second_menu_extraction_adds_nothing_for_matched_names(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from menulake.plans import extraction as X
-    from menulake.schemas import FOOD_ITEMS_COLUMNS
-
-    lake = os.path.join(data_root, "sf0.01")
-    ri, fi, wp = (spark.read.parquet(os.path.join(lake, f"{t}.parquet")) for t in
-                  ("restaurant_info", "food_items", "web_pages"))
-    first = X.extract_menus_incremental(ri, fi, wp).cache()
+def test_a_second_extraction_counts_what_the_first_appended(spark, data_root, tmp_path):
+    lake, target = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    first = pages.extract_menus_incremental(spark, lake, target)
+    second = pages.extract_menus_incremental(spark, lake, target)
+    listed = {r["url"]: r["name"] for r in spark.read.parquet(f"{lake}/restaurant_info.parquet").collect()}
+    found = {r["name"] for r in first.collect()}
+    # Names that the menu page spells differently stay pending; all others are done.
     assert first.count() > 0
-    appended = fi.unionByName(first.withColumn("id", F.lit(-1).cast("bigint")).select(*FOOD_ITEMS_COLUMNS))
-    second = X.extract_menus_incremental(ri, appended, wp)
-    matched = ri.join(first.select(F.col("name").alias("page_name")).distinct(),
-                      F.col("name") == F.col("page_name"), "left_semi").select("url").distinct()
-    assert second.join(matched.withColumnRenamed("url", "listing_url"), "listing_url", "left_semi").count() == 0
-    assert second.count() < first.count()
+    assert not any(listed[r["listing_url"]] in found for r in second.collect())
+    ids = [r["id"] for r in spark.read.parquet(f"{target}/food_items").collect()]
+    assert len(ids) == len(set(ids)) == first.count() + second.count()
 
 
 def test_read_published_returns_one_version(spark, data_root):
