@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from menulake.functions.numbers import item_cost
@@ -88,6 +88,17 @@ def veg_share(items: DataFrame) -> DataFrame:
     return agg.withColumn("veg_share", F.col("veg_items") / F.col("n_items"))
 
 
+def menu_price_changes(food_items: DataFrame, menu_scrapes: DataFrame) -> DataFrame:
+    """Each change of a dish's lowest price from one scrape of a restaurant's menu to the next that prices it."""
+    priced = food_items.select("id", "name", "item_name", item_cost("item_cost").alias("_cost")).dropna().join(
+        menu_scrapes.select(F.col("item_id").alias("id"), F.col("scraped_at").alias("changed_at")), "id")
+    lowest = priced.groupBy("name", "item_name", "changed_at").agg(F.min("_cost").alias("new_cost"))
+    w = Window.partitionBy("name", "item_name").orderBy("changed_at")
+    compared = lowest.withColumns({"previous_at": F.lag("changed_at").over(w), "old_cost": F.lag("new_cost").over(w)})
+    return compared.where(F.col("old_cost") != F.col("new_cost")).select(
+        "name", "item_name", "previous_at", "changed_at", "old_cost", "new_cost")
+
+
 def dish_price_variants(food_items: DataFrame) -> DataFrame:
     """Dishes of one restaurant name carrying more than one parsed price in the raw menu rows."""
     rows = food_items.select("name", "item_name", item_cost("item_cost").alias("cost")).where(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menulake.analytics import cuisines, dishes, quality, ratings, terms
+from menulake.analytics import cuisines, dishes, mart, quality, ratings, terms
 from menulake.analytics.chains import chain_clusters
 from menulake.jobs.curation import raw_from_catalog
 from menulake.operators.similarity import near_duplicate_pairs
@@ -85,6 +85,18 @@ def dish_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return dishes.dish_price_variants(read_table(spark, data_dir, "food_items"))
 
 
+def menu_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of dish prices between successive scrapes of a menu."""
+    return dishes.menu_price_changes(read_table(spark, data_dir, "food_items"), read_table(spark, data_dir, "menu_scrapes"))
+
+
+def restaurant_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per listed restaurant, written to the lake."""
+    wide = mart.restaurant_mart(_listings(spark, data_dir), read_table(spark, data_dir, "food_items"),
+                                read_table(spark, data_dir, "reviews"))
+    return write_and_reload(wide, f"{run_folder(spark, 'restaurant_mart')}/restaurant_mart")
+
+
 def open_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants open at 21:30."""
     base, _ = _base_and_bridge(spark, data_dir)

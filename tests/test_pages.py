@@ -20,6 +20,14 @@ def test_tree_building_rules():
     assert doc.text(0) == "oneboldtwo"
 
 
+def test_cells_options_and_text_only_elements():
+    doc = parse_html('<title>A <a href="x">b</a></title><table><tr><td>a<td>b<th>c<tr><td>d</table>'
+                     '<select><option>x<option>y</select><textarea><li>no</li></textarea>')
+    texts = lambda tag: [doc.text(i) for i, t in enumerate(doc.tags) if t == tag]
+    assert texts("td") == ["a", "b", "d"] and texts("tr") == ["abc", "d"] and texts("option") == ["x", "y"]
+    assert texts("a") == texts("li") == [] and texts("textarea") == ["<li>no</li>"]
+
+
 def test_links_and_entities():
     rows = extract('<a href="/x?a=1&amp;b=2">A &amp; B</a><a>no href</a><a href>empty</a>',
                    {"tag": "a", "has_attr": "href"},
