@@ -1,8 +1,8 @@
 """Make a module's functions travel with the tasks that call them.
 
 Code that runs inside Python tasks (HTML parsing, CSV record splitting, tokenising) is
-pickled by value, so executors need only the standard library, pyarrow and pandas,
-not an installed copy of this package.
+pickled by value, so executors need the libraries in requirements.txt but not an
+installed copy of this package.
 """
 
 from __future__ import annotations
