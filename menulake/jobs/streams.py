@@ -43,6 +43,6 @@ def stream_dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current page store maintained from the stream of fetches."""
     folder = run_folder(spark, "stream_latest_pages")
-    _run(pages.start_latest_pages(spark, table_path(data_dir, "web_pages"), f"{folder}/changes",
+    _run(pages.start_latest_pages(spark, table_path(data_dir, "web_pages"), f"{folder}/store",
                                   f"{folder}/checkpoint"))
-    return pages.current_pages(spark, f"{folder}/changes")
+    return pages.current_pages(spark, f"{folder}/store")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from menulake.analytics.quality import REVIEW_CONTENT
 from menulake.functions.numbers import lenient_float
+from menulake.sources.publish import publish_tables, read_published
 from menulake.streaming.source import parquet_stream
 
 
@@ -23,11 +24,11 @@ def running_counts(reviews: DataFrame) -> DataFrame:
 
 
 def start_review_counts(spark: SparkSession, path: str, output: str, checkpoint: str):
-    """Keep the running counts table at ``output`` (complete mode, replaced each trigger)."""
+    """Keep the running counts table under ``output``; each trigger publishes a whole new version."""
     agg = running_counts(review_stream(spark, path))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(output)
+        publish_tables(df.sparkSession, output, {"review_counts": df})
 
     return (agg.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -35,7 +36,7 @@ def start_review_counts(spark: SparkSession, path: str, output: str, checkpoint:
 
 def review_counts_table(spark: SparkSession, output: str) -> DataFrame:
     """The running counts table with the mean rating."""
-    t = spark.read.parquet(output)
+    t = read_published(spark, output, ["review_counts"])["review_counts"]
     return t.select("restaurant_name", "n_reviews", "n_rated",
                     F.when(F.col("n_rated") > 0, F.col("rating_sum") / F.col("n_rated")).alias("avg_rating"))
 
