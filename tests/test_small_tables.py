@@ -3,6 +3,7 @@
 import datetime as dt
 
 from menulake.analytics import cuisines, dishes, mart, ratings
+from menulake.plans import corrected
 from menulake.plans.listings import curate_listings
 
 LISTING = "id long, name string, url string, discount string, categories string, cost string, orders_placed string, stars string, timings string"
@@ -56,3 +57,36 @@ def test_rolling_rating(spark):
     linked = spark.createDataFrame(days, "id long, date date, ratings float, n long")
     got = [tuple(r)[2:] for r in ratings.rolling_rating_30d(linked).orderBy("date").collect()]
     assert got == [(2, 5.0), (3, 4.0), (2, 1.5)]
+
+
+def _clock(t):
+    return t and (t.hour, t.minute)
+
+
+def test_both_readings_of_listings(spark):
+    rows = [(1, "A", "u", "10percent OFF", "Pizza", "₹1,200 for one", "1,200+ orders placed", "4.1/5", ""),
+            (2, "B", "u", "NULL", "NULL", "250 for one", "12.3K orders", "4.1", ""),
+            (3, "C", "u", None, None, "₹349.5 for one", "1 of 2 orders", "NULL", "")]
+    raw = spark.createDataFrame(rows, LISTING)
+    values = lambda out: [(r["cost_for_one"], r["orders_placed"], r["discount_id"]) for r in out.restaurant_base.orderBy("id").collect()]
+    assert values(curate_listings(raw)) == [(None, None, 2), (50, None, 3), (349, None, None)]
+    new = corrected.curate_listings(raw)
+    assert values(new) == [(1200, 1200, 1), (250, 12300, None), (349, None, None)]
+    assert new.discounts.count() == new.categories.count() == 1
+
+
+def test_corrected_menus_and_reviews(spark):
+    base = corrected.curate_listings(spark.createDataFrame([(7, "50percent Cafe", "u", None, None, None, None, None, None)], LISTING)).restaurant_base
+    hours = ["11am - 11pm", "24 Hours (Today)", "Opens on Friday at 9am", "12:30am – 2am", "11AM – 2pm"]
+    rows = [(i, "50 percent Cafe", "", "", t, "12.3K", "4", "Tea", "₹1,049", "None", " ") for i, t in enumerate(hours)]
+    got = corrected.link_items(spark.createDataFrame(rows, MENU), base).orderBy("id").collect()
+    assert [(r["restaurant_id"], r["item_cost"], r["no_of_reviews"], r["item_description"], r["veg_non_veg"]) for r in got] == [
+        (7, 1049.0, 12300, None, None)] * 5
+    assert [_clock(r["opening_time"]) for r in got] == [(11, 0), (0, 0), (9, 0), (0, 30), None]
+    assert [_clock(r["closing_time"]) for r in got] == [(23, 0), (0, 0), None, (2, 0), (14, 0)]
+    dates = {"a month ago": dt.date(2023, 1, 15), "2 years ago": dt.date(2021, 2, 15), "5 minutes ago": dt.date(2023, 2, 15),
+             "one week ago": dt.date(2023, 2, 8), "an hour ago": dt.date(2023, 2, 15), "yesterday": dt.date(2023, 2, 14),
+             "Dec 5, 2022": dt.date(2022, 12, 5), "Dec 05 2022": dt.date(2022, 12, 5), "just now": None, "dec 05, 2022": None, "None": None}
+    rows = [(i, "50percent Cafe", "u", p, p, "4", "Good") for i, p in enumerate(dates)]
+    got = corrected.curate_reviews(spark.createDataFrame(rows, REVIEW), base).collect()
+    assert {r["reviews"] or "None": r["date"] for r in got} == dates
