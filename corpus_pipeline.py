@@ -21,30 +21,40 @@ from menulake.sources.tables import read_table, write_and_reload
 from menulake.workspace import run_folder
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python a thousand at a time: some are very long, and all of a batch lie in memory twice."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
     """Train on the labelled good documents and drop what scores as poor."""
+    _in_small_batches(spark)
     trusted = read_table(spark, lake, "labels").where("quality = 1")
     return quality.drop_poor(docs, quality.train_quality(docs, trusted, F.lit(True)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
     """Keep one document of each near-duplicate group (five-word shingles, similarity 0.8)."""
+    _in_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    _in_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, lake, "benchmark"))
 
 
 def take_out_personal_data(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
     """Sanitise the texts; n_chars follows the new text."""
+    _in_small_batches(spark)
     clean = privacy.remove_personal_data(docs)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in clean.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
     """Place every remaining document in training sequences."""
+    _in_small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
