@@ -47,7 +47,6 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, lake: str) -> Dat
 
 def take_out_personal_data(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
     """Sanitise the texts; n_chars follows the new text."""
-    _in_small_batches(spark)
     clean = privacy.remove_personal_data(docs)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in clean.columns else clean
 
