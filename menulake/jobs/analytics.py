@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from menulake.analytics import cuisines, dishes, mart, quality, ratings, terms
 from menulake.analytics.chains import chain_clusters
@@ -27,6 +28,13 @@ def _items(spark: SparkSession, data_dir: str, base: DataFrame) -> DataFrame:
     return M.link_items(read_table(spark, data_dir, "food_items"), base)
 
 
+def _distinct_items(spark: SparkSession, data_dir: str, base: DataFrame, *used: str) -> DataFrame:
+    """Items with the columns ``used`` alone; repeats go before menus and listings of one name are paired."""
+    dishes = read_table(spark, data_dir, "food_items").select("name", *used).distinct()
+    unused = {c: F.lit(None).cast("string") for c in M.ITEM_COLUMNS if c not in (*used, "restaurant_id")}
+    return M.link_items(dishes.withColumns(unused), base.select("id", "name").distinct()).select("restaurant_id", *used)
+
+
 def _linked_ratings(spark: SparkSession, data_dir: str, by_user: bool = False) -> DataFrame:
     base, _ = _base_and_bridge(spark, data_dir)
     return ratings.linked_ratings(read_table(spark, data_dir, "reviews"), base, by_user)
@@ -53,25 +61,25 @@ def top_rated_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def popular_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten dishes per cuisine by orders placed at the restaurants serving them."""
     base, bridge = _base_and_bridge(spark, data_dir)
-    return dishes.popular_dishes(_items(spark, data_dir, base), bridge, base)
+    return dishes.popular_dishes(_distinct_items(spark, data_dir, base, "item_name"), bridge, base)
 
 
 def dish_price_stats_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact dish price statistics per cuisine."""
     base, bridge = _base_and_bridge(spark, data_dir)
-    return dishes.dish_price_stats(_items(spark, data_dir, base), bridge)
+    return dishes.dish_price_stats(_distinct_items(spark, data_dir, base, "id", "item_name", "item_cost"), bridge)
 
 
 def approx_dish_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate dish price deciles per cuisine."""
     base, bridge = _base_and_bridge(spark, data_dir)
-    return dishes.approx_dish_price_quantiles(_items(spark, data_dir, base), bridge)
+    return dishes.approx_dish_price_quantiles(_distinct_items(spark, data_dir, base, "id", "item_name", "item_cost"), bridge)
 
 
 def cheapest_dishes_per_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cheapest dishes of each cuisine."""
     base, bridge = _base_and_bridge(spark, data_dir)
-    return dishes.cheapest_dishes(_items(spark, data_dir, base), bridge)
+    return dishes.cheapest_dishes(_distinct_items(spark, data_dir, base, "id", "item_name", "item_cost"), bridge)
 
 
 def veg_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +108,9 @@ def restaurant_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants open at 21:30."""
     base, _ = _base_and_bridge(spark, data_dir)
-    restaurants = write_and_reload(M.enrich_restaurants(read_table(spark, data_dir, "food_items"), base),
-                                   f"{run_folder(spark, 'curate_menus')}/restaurants")
-    return dishes.open_at_time(restaurants)
+    restaurants = M.enrich_restaurants(read_table(spark, data_dir, "food_items"), base)
+    hours = restaurants.select("id", "name", "opening_time", "closing_time")
+    return dishes.open_at_time(write_and_reload(hours, f"{run_folder(spark, 'opening_hours')}/restaurants"))
 
 
 def sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
