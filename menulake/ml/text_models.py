@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menulake.functions.numbers import lenient_float
+from menulake.sources.tables import write_and_reload
 
 REVIEW_TYPES = ["Poor", "Average", "Good", "Very Good", "Excellent"]
 
@@ -54,7 +55,7 @@ def train_review_type(reviews: DataFrame, model_path: str) -> tuple[DataFrame, f
     labels = model.stages[0].labels
     out = model.transform(test)
     out = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(out)
-    scored = out.select("id", "predicted", "type")
+    scored = write_and_reload(out.select("id", "predicted", "type"), f"{model_path}_predictions")
     acc = scored.agg(F.avg((F.col("predicted") == F.col("type")).cast("double"))).first()[0]
     model.write().overwrite().save(model_path)
     save_metrics(model_path, reviews.sparkSession, {"test_accuracy": float(acc or 0.0)})
@@ -70,6 +71,7 @@ def train_review_rating(reviews: DataFrame, model_path: str) -> tuple[DataFrame,
     model = Pipeline(stages=_text_features("reviews", bigrams=True) + [lr]).fit(train)
     mean = train.agg(F.avg("label")).first()[0]
     pred = model.transform(test).select("id", F.col("prediction").alias("predicted"), "label")
+    pred = write_and_reload(pred, f"{model_path}_predictions")
     m = pred.agg(F.sqrt(F.avg((F.col("predicted") - F.col("label")) ** 2)).alias("rmse"),
                  F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("base")).first()
     model.write().overwrite().save(model_path)
@@ -90,6 +92,7 @@ def train_veg_flag(food_items: DataFrame, model_path: str) -> tuple[DataFrame, f
     targets = rows.where((labelled & _is_test()) | ~labelled | F.col("veg_non_veg").isNull())
     pred = model.transform(targets).select(
         "id", "veg_non_veg", F.when(F.col("prediction") == 1.0, "veg").otherwise("non-veg").alias("predicted"))
+    pred = write_and_reload(pred, f"{model_path}_predictions")
     acc = pred.where(labelled & _is_test()).agg(
         F.avg((F.col("predicted") == F.col("veg_non_veg")).cast("double"))).first()[0]
     model.write().overwrite().save(model_path)

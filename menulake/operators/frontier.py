@@ -34,8 +34,9 @@ def pending_menu_urls(listings: DataFrame, food_items: DataFrame) -> DataFrame:
 
 def pending_review_urls(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Listing urls of restaurants with no review row, numbered by url descending, NULL last."""
-    pending = not_in_names(listings, reviews, "restaurant_name").select("url")
-    return with_sequence(pending, [F.col("url").desc_nulls_last()], name="pos").select("url", "pos")
+    pending = not_in_names(listings, reviews, "restaurant_name").select("url", "id")
+    # The id spreads equal and missing urls over range partitions.
+    return with_sequence(pending, [F.col("url").desc_nulls_last(), F.col("id")], name="pos").select("url", "pos")
 
 
 # Reference SQL (DuckDB) with SQL's own NOT IN over the raw views.
