@@ -11,6 +11,12 @@ to ``CENTRES`` of them, the most typical member of each of as many random parts,
 with the number of members and not with its square.  The parts are drawn anew in every bucket,
 which gives each set of a large group dozens of typical centres.  Candidates that the bins show to be far apart are dropped; the
 rest are confirmed on their full sets, except where both sides already are in one group.
+
+Two similar sets may meet only in large buckets, with neither near a centre, when many texts share
+one long passage.  Members of large buckets are therefore also joined on their rarest shingles.
+With the shingles of all sets in one order, the first that two sets share has all other shared ones
+behind it, so similar sets share one near the start of both.  This misses no pair, whatever the order;
+rare shingles first keep the pairs few.
 """
 
 from __future__ import annotations
@@ -96,8 +102,8 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bins binary")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) from the buckets: all pairs of small ones, stars of large ones."""
+def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a < b) from the buckets, all of small ones and stars of large ones; and the members of large ones."""
     spark = sets.sparkSession
     placed = sets.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -111,7 +117,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     centres = many.join(typical, "doc_id").groupBy("bucket").agg(F.array(*best).alias("centres"))
     star = many.join(centres, "bucket").select(F.col("doc_id").alias("a"), F.explode("centres").alias("b"))
     pairs = few.unionByName(star).where("a != b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), many.select("doc_id").distinct()
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -147,6 +153,68 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _rarity(texts: DataFrame, words: int, bits: int) -> np.ndarray:
+    """How many sets hold shingles that begin with the same ``bits`` bits, on a logarithmic scale; 0 for one set or none."""
+    part = 1 << min(bits, 16)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << bits, np.uint32)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                found = [shingle_set(t.as_py(), words) >> np.uint64(64 - bits) for t in whole.column(0).slice(at, 1000)]
+                slots, n = np.unique(np.concatenate(found), return_counts=True)
+                held[slots] += n.astype(np.uint32)
+        for i, counts in enumerate(held.reshape(-1, part)):
+            if counts.any():
+                yield pa.RecordBatch.from_pylist([{"part": i, "counts": counts.tobytes()}], pa.schema([("part", pa.int32()), ("counts", pa.binary())]))
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for c in rows["counts"])
+        scale = np.where(total > 1, np.minimum(1 + 8 * np.log2(np.maximum(total, 1)), 255), 0).astype(np.uint8)
+        return pa.table({"part": rows["part"][:1], "counts": pa.array([scale.tobytes()], pa.binary())})
+
+    rarity = np.zeros((1 << bits) // part * part, np.uint8).reshape(-1, part)
+    counted = texts.select("text").mapInArrow(count, "part int, counts binary")
+    for row in counted.groupBy("part").applyInArrow(add, "part int, counts binary").collect():
+        rarity[row["part"]] = np.frombuffer(row["counts"], np.uint8)
+    return rarity.ravel()
+
+
+def _rare_shingles(texts: DataFrame, words: int, percent: int, bits: int) -> DataFrame:
+    """(shingle, doc_id, n, place): of each set the rarest shingles, one of which every similar set shares."""
+    rarity = _rarity(texts, words, bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for doc, text in zip(whole.column(0), whole.column(1), strict=True):
+                hashes = shingle_set(text.as_py(), words)
+                held = rarity[hashes >> np.uint64(64 - bits)]
+                first = np.argsort(held, kind="stable")[:len(hashes) - -(-percent * len(hashes) // 100) + 1]
+                place = np.flatnonzero(held[first])  # what no other set holds keeps its place but joins nothing
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[first[place]].view(np.int64)), pa.array(np.full(len(place), doc.as_py())),
+                     pa.array(np.full(len(place), len(hashes))), pa.array(place)], names=["shingle", "doc_id", "n", "place"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, n long, place long")
+
+
+def _crowded_pairs(texts: DataFrame, groups: DataFrame, words: int, percent: int, shingles: int) -> DataFrame:
+    """Every pair (a, b) of ``texts`` in different groups whose sets can reach the similarity."""
+    bits = min(24, max(12, (4 * shingles).bit_length()))
+    rare = _rare_shingles(texts, words, percent, bits).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rare = rare.withColumn("component", F.coalesce("component", "doc_id"))
+    rare = write_and_reload(rare, run_folder(texts.sparkSession, "rare_shingles"))
+    apart = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = write_and_reload(rare.join(apart.select("shingle"), "shingle", "left_semi"), run_folder(texts.sparkSession, "shared_shingles"))
+    side = lambda s: rare.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "place", "component")])
+    smaller = side("a").where(F.col("place_a") * (100 + percent) <= F.col("n_a") * (100 - percent))  # its partner is no smaller
+    shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))  # at most, when this is the first
+    fits = (F.struct("n_a", "doc_id_a") < F.struct("n_b", "doc_id_b")) & (F.col("component_a") != F.col("component_b")) & (
+        shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+    both = smaller.join(side("b").withColumnRenamed("shingle", "_shingle"), (F.col("shingle") == F.col("_shingle")) & fits)
+    return both.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """(node, component) of all linked sets."""
     ends = links.select(F.col("a").alias("node"), F.col("a").alias("key")).unionByName(
@@ -169,9 +237,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, mo
     classes = written(classes, "equal_sets")
     sets = written(signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "n_shingles", "bands", "bins"), "distinct_sets")
-    pairs = written(_likely(_candidates(sets), sets, similarity), "likely_pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if pairs.count() <= most_broadcast else ids
+    candidates, crowded = _candidates(sets)
+    pairs = written(_likely(candidates, sets, similarity), "likely_pairs")
+    crowded = written(sets.select("doc_id", "n_shingles").join(crowded, "doc_id", "left_semi"), "crowded_sets")
+    n_crowded, shingles = crowded.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowded.select("doc_id")).distinct()
+    ids = F.broadcast(ids) if pairs.count() + n_crowded <= most_broadcast else ids
     texts = written(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"), "candidate_texts")
     nearest = pairs.groupBy(F.col("b").alias("_b")).agg(F.max(F.struct("likeness", "a"))["a"].alias("_a"))
     links = written(_confirmed(nearest.select(F.col("_a").alias("a"), F.col("_b").alias("b")), texts, words, percent), "links")
@@ -181,7 +252,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, mo
     tried = nearest.select(F.col("_a").alias("a"), F.col("_b").alias("b"))
     more = written(_confirmed(apart.join(tried, ["a", "b"], "left_anti"), texts, words, percent), "more_links")
     if not more.isEmpty():
-        groups = _groups(links.unionByName(more))
+        links = links.unionByName(more)
+        groups = _groups(links)
+    if n_crowded:
+        members = texts.join(crowded, "doc_id", "left_semi")
+        rest = written(_confirmed(_crowded_pairs(members, groups, words, percent, shingles), texts, words, percent), "crowded_links")
+        if not rest.isEmpty():
+            groups = _groups(links.unionByName(rest))
     named = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")

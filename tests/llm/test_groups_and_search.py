@@ -40,6 +40,17 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_near_copies_are_found_among_many_texts_with_one_long_passage(spark):
+    words = lambda n, of: " ".join(f"{of}w{i}" for i in range(n))
+    passage, rows = words(85, "all"), []
+    for i in range(1200):  # similarity 0.73 to all others; each even text of the first 200 and its successor have 0.81
+        own = f"{words(5, f'p{i // 2}')} {words(10, f't{i}')}" if i < 200 else words(15, f"t{i}")
+        rows.append((i, f"{passage} {own}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    gone = near_duplicates.near_duplicate_groups(docs).where("not kept")
+    assert sorted((r.doc_id, r.component_id) for r in gone.collect()) == [(i + 1, i) for i in range(0, 200, 2)]
+
+
 def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"word{i}" for i in range(50))
     rows = [(1, long, 5), (2, long + " more", 6), (3, None, 7), (3, None, 7), (4, "other", 8)]
