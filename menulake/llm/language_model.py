@@ -1,20 +1,21 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model counted by Spark.
+"""Score texts with an interpolated modified Kneser-Ney model of word sequences counted by Spark.
 
-Counting.  Each task hashes the words of its documents and sums equal ones; the sums travel in
-packed, sorted arrays, one for each shard of the hash space, and are added up shard by shard.
-Hashes spread a frequent word's pairs over all shards, so none grows with a hot word.
+Counting.  Each task counts the sequences of ``order`` words in its documents; the sums travel in
+packed arrays, one for each shard of the hash space, and are added up shard by shard.  Hashes
+spread a frequent word's sequences over all shards, so none grows with a hot word.  The sequences
+of one length then yield those that are a word shorter, down to single words.
 
 Storing.  A table is a folder of shards: a sorted array of 64-bit hashes and an array of numbers
-beside it.  ``words`` has each word's count, ``pairs`` the count of each pair of neighbours, and
-``links`` for each word how often it precedes another, after how many successors seen once,
-twice or more, and how many different words precede it.
+beside it.  ``words`` has each word's count and ``grams3`` (at order 3) each longest sequence's.
+``grams2`` and ``grams1`` have for each shorter sequence how many different words precede it, how
+often it precedes another word, and after how many successors seen once, twice or more.
 
 Scoring.  Workers map the arrays into memory and look up only what a batch of texts holds, so a
 model larger than a worker's memory still works.  The probability of word w after h is
 
-    max(c(h, w) - D(c), 0) / c(h) + backoff(h) * p(w),
+    max(c(h, w) - D(c), 0) / c(h) + backoff(h) * p(w after h without its first word),
 
-with p(w) from the number of different words before w, itself interpolated with an even share
+with p(w) after nothing from the number of different words before w, interpolated with an even share
 for each known word and one unknown.  Tables lie in the shared checkpoint folder; where that is no
 mounted file system, a worker copies the shards that it opens to an unnamed temporary file.
 """
@@ -33,69 +34,84 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulake.operators.shipping import ship_with_tasks
-from menulake.sources.tables import read_table, write_and_reload
+from menulake.sources.tables import read_table
 from menulake.workspace import run_folder
 
 ship_with_tasks(__name__)
 
-COLUMNS = {"words": 1, "pairs": 1, "links": 5}
-PACKED = "table string, shard int, keys binary, sums binary"
-PACKED_ARROW = pa.schema([("table", pa.string()), ("shard", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary())])
+PACKED = "table string, shard int, words binary, places binary, sums binary"
+PACKED_ARROW = pa.schema([("table", pa.string()), ("shard", pa.int32()), *[(c, pa.binary()) for c in ("words", "places", "sums")]])
 END, START = np.uint64(1), np.uint64(2)  # of a text; no word's hash is replaced by them in practice
-LOW = np.uint64(0xFFFFFFFF)
-FACTOR = 0x9E3779B97F4A7C15
-INVERSE = np.uint64(pow(FACTOR, -1, 2 ** 64))
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A reversible, well-spread key for two 32-bit word hashes."""
-    k = (first >> np.uint64(32) << np.uint64(32)) | (second >> np.uint64(32))
-    k = (k ^ (k >> np.uint64(32))) * np.uint64(FACTOR)
-    return k ^ (k >> np.uint64(32))
+def _gram_keys(words: np.ndarray) -> np.ndarray:
+    """A well-spread 64-bit hash of each column of word hashes."""
+    key = np.zeros(words.shape[1], np.uint64)
+    for w in words:
+        key = (key ^ w) * FACTOR
+        key = key ^ (key >> np.uint64(32))
+    return key
 
 
-def _pair_of(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two word hashes of a key, each in the upper half of 64 bits."""
-    k = (key ^ (key >> np.uint64(32))) * INVERSE
-    k = k ^ (k >> np.uint64(32))
-    return k >> np.uint64(32) << np.uint64(32), k << np.uint64(32)
+def _columns(table: str, order: int) -> int:
+    return 1 if table in ("words", f"grams{order}") else 5
 
 
-def _added(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sums of their rows."""
+def _added(words: np.ndarray, sums: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order with their words, and the sums of their rows."""
     order = np.argsort(keys, kind="stable")
-    keys, sums = keys[order], sums[order]
+    keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(sums, first, axis=0) if len(keys) else sums
+    return words[:, order[first]], np.add.reduceat(sums[order], first, axis=0) if len(keys) else sums, keys[first]
 
 
-def _packed(table: str, bits: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that the keys touch; bytes of equal rank lie together, which compresses well."""
+def _planes(a: np.ndarray) -> bytes:
+    """Bytes of equal rank lie together, which compresses well."""
+    return np.ascontiguousarray(a.view(np.uint8).reshape(len(a), -1).T).tobytes()
+
+
+def _from_planes(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
+    width = np.dtype(kind).itemsize * columns
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).reshape(-1, columns)
+
+
+def _packed(table: str, bits: int, words: np.ndarray, sums: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard that the sorted keys touch: its different words, their places in each sequence, and the sums."""
     bounds = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-    planes = lambda a: np.ascontiguousarray(a.view(np.uint8).reshape(len(a), -1).T).tobytes()
-    rows = [{"table": table, "shard": s, "keys": planes(keys[a:b]), "sums": planes(sums[a:b].astype(np.float32 if table != "words" else np.float64))}
-            for s, (a, b) in enumerate(zip([0, *bounds], [*bounds, len(keys)], strict=True)) if b > a]
+    rows = []
+    for shard, (a, b) in enumerate(zip([0, *bounds], [*bounds, len(keys)], strict=True)):
+        if b > a:
+            known, at = np.unique(words[:, a:b], return_inverse=True)
+            places = np.ascontiguousarray(at.reshape(len(words), -1).T.astype(np.uint32))
+            numbers = np.ascontiguousarray(sums[a:b].astype(_kind(table)))
+            rows.append({"table": table, "shard": shard, "words": _planes(known), "places": _planes(places), "sums": _planes(numbers)})
     return pa.RecordBatch.from_pylist(rows, PACKED_ARROW)
 
 
-def _unpacked(table: str, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    kind = np.dtype(np.float32 if table != "words" else np.float64)
-    back = lambda b, t, width: np.frombuffer(b, np.uint8).reshape(width, -1).T.copy().view(t)
-    keys = [back(k.as_py(), np.uint64, 8).ravel() for k in rows["keys"]]
-    sums = [back(s.as_py(), kind, kind.itemsize * COLUMNS[table]) for s in rows["sums"]]
-    return _added(np.concatenate(keys), np.concatenate(sums).astype(np.float64))
+def _unpacked(table: str, length: int, columns: int, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    words, sums = [], []
+    for w, p, s in zip(rows["words"], rows["places"], rows["sums"], strict=True):
+        words.append(_from_planes(w.as_py(), np.uint64).ravel()[_from_planes(p.as_py(), np.uint32, length)].T)
+        sums.append(_from_planes(s.as_py(), _kind(table), columns))
+    words = np.concatenate(words, axis=1)
+    return _added(words, np.concatenate(sums).astype(np.float64), _gram_keys(words))
+
+
+def _kind(table: str) -> type:
+    return np.float64 if table == "words" else np.float32
 
 
 class HashTable:
     """Sorted hash arrays in a folder, mapped into memory shard by shard as they are needed."""
 
-    def __init__(self, folder: str, name: str, bits: int):
-        self.folder, self.name, self.bits, self.open = folder, name, bits, {}
+    def __init__(self, folder: str, name: str, bits: int, columns: int):
+        self.folder, self.name, self.bits, self.columns, self.open = folder, name, bits, columns, {}
 
     def write(self, shard: int, keys: np.ndarray, sums: np.ndarray) -> None:
         store, path = fs.FileSystem.from_uri(self.folder)
         store.create_dir(path, recursive=True)
-        for part, data in (("keys", keys), ("sums", sums.astype(np.float32 if self.name != "words" else np.float64))):
+        for part, data in (("keys", keys), ("sums", sums.astype(_kind(self.name)))):
             with store.open_output_stream(f"{path}/{self.name}-{shard}.{part}") as out:  # a retried task writes the same bytes
                 out.write(data.tobytes())
 
@@ -113,19 +129,24 @@ class HashTable:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The numbers of each of the sorted ``keys``, zeros for those not stored."""
-        out = np.zeros((len(keys), COLUMNS[self.name]))
+        out = np.zeros((len(keys), self.columns))
         bounds = np.searchsorted(keys, np.arange(1, 1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits))
         for shard, (a, b) in enumerate(zip([0, *bounds], [*bounds, len(keys)], strict=True)):
             if b > a:
                 if shard not in self.open:
-                    sums = self._mapped(shard, "sums", np.float32 if self.name != "words" else np.float64)
-                    self.open[shard] = self._mapped(shard, "keys", np.uint64), sums.reshape(-1, COLUMNS[self.name])
+                    sums = self._mapped(shard, "sums", _kind(self.name))
+                    self.open[shard] = self._mapped(shard, "keys", np.uint64), sums.reshape(-1, self.columns)
                 known, sums = self.open[shard]
                 if len(known):
                     at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
                     out[a:b] = np.where((known[at] == keys[a:b])[:, None], sums[at], 0)
         return out
 
+    def find_grams(self, words: np.ndarray) -> np.ndarray:
+        """The numbers of each column of word hashes."""
+        keys, at = np.unique(_gram_keys(words), return_inverse=True)
+        return self.find(keys)[at]
+
 
 def _token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words, each text followed by its end; and the number of tokens of each."""
@@ -135,12 +156,10 @@ def _token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return flat, np.array([len(w) + 1 for w in split], np.int64)
 
 
-def _contexts(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The token before each token; the first of a text follows the start."""
-    before = np.concatenate([[START], tokens[:-1]]).astype(np.uint64)
-    before[np.cumsum(lengths)[:-1]] = START
-    before[before == START] = START << np.uint64(32)
-    return before
+def _grams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """Each token below the ``order`` - 1 tokens before it; what lies before a text is its start."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.stack([np.where(place >= back, np.roll(tokens, back), START) for back in range(order - 1, -1, -1)])
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -153,83 +172,97 @@ def _discounts(n: np.ndarray) -> np.ndarray:
 class KneserNey:
     """The model: its tables and the few totals that go with them."""
 
-    def __init__(self, folder: str, bits: int, totals: dict[str, np.ndarray]):
+    def __init__(self, folder: str, bits: int, order: int, totals: dict[str, np.ndarray]):
         """``totals``: of each table the sum, the number of entries, and how many are 1, 2, 3 and 4."""
-        self.tables = {t: HashTable(folder, t, bits) for t in COLUMNS}
+        self.order = order
+        self.tables = {t: HashTable(folder, t, bits, _columns(t, order)) for t in totals}
         self.tokens, self.known = totals["words"][:2]
-        self.pair_discount, self.link_discount = _discounts(totals["pairs"][2:]), _discounts(totals["links"][2:])
-        kinds, entries, once, twice = totals["links"][:4]
+        self.discounts = [_discounts(totals[f"grams{n}"][2:]) for n in range(1, order + 1)]
+        kinds, entries, once, twice = totals["grams1"][:4]
         self.kinds = kinds  # different pairs
-        spare = self.link_discount[1:] @ [once, twice, entries - once - twice]
+        spare = self.discounts[0][1:] @ [once, twice, entries - once - twice]
         self.even = (spare / kinds if kinds else 1.0) / (self.known + 1)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Per text: tokens, known tokens, log10 probability by word counts alone, and by the model."""
         tokens, lengths = _token_hashes(texts)
         starts = np.cumsum(lengths) - lengths
-        words, at = np.unique(tokens, return_inverse=True)
-        count = self.tables["words"].find(words)[:, 0]
-        base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.known + 1)))[at]
-        before = _contexts(tokens, lengths)
-        pairs, pair_at = np.unique(_pair_key(before, tokens), return_inverse=True)
-        first, second = _pair_of(pairs)
-        halves, half_at = np.unique(np.concatenate([first, second]), return_inverse=True)
-        links = self.tables["links"].find(halves)[half_at]
-        context, follows = links[:len(pairs)], links[len(pairs):, 4]
-        lower = np.maximum(follows - self.link_discount[np.minimum(follows, 3).astype(int)], 0) / max(1.0, self.kinds) + self.even
-        seen = self.tables["pairs"].find(pairs)[:, 0]
-        total = np.maximum(context[:, 0], 1)
-        backoff = np.where(context[:, 0] > 0, context[:, 1:4] @ self.pair_discount[1:] / total, 1.0)
-        p = np.maximum(seen - self.pair_discount[np.minimum(seen, 3).astype(int)], 0) / total + backoff * lower
-        return np.stack([lengths, np.add.reduceat((count > 0)[at].astype(float), starts), np.add.reduceat(base, starts),
-                         np.add.reduceat(np.log10(p)[pair_at], starts)], axis=1)
-
-
-def train(docs: DataFrame, shard_chars: int = 1 << 22) -> KneserNey:
-    """Count ``text`` of ``docs`` and store the model in the shared checkpoint folder."""
+        count = self.tables["words"].find_grams(tokens[None])[:, 0]
+        base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.known + 1)))
+        grams = _grams(tokens, lengths, self.order)
+        p = self.even
+        for n, discount in enumerate(self.discounts, 1):
+            seen = self.tables[f"grams{n}"].find_grams(grams[-n:])[:, 0]
+            left = np.maximum(seen - discount[np.minimum(seen, 3).astype(int)], 0)
+            if n == 1:
+                p = left / max(1.0, self.kinds) + p
+            else:
+                context = self.tables[f"grams{n - 1}"].find_grams(grams[-n:-1])
+                total = np.maximum(context[:, 1], 1)
+                p = left / total + np.where(context[:, 1] > 0, context[:, 2:] @ discount[1:] / total, 1.0) * p
+        return np.stack([lengths, np.add.reduceat((count > 0).astype(float), starts), np.add.reduceat(base, starts),
+                         np.add.reduceat(np.log10(p), starts)], axis=1)
+
+
+def train(docs: DataFrame, order: int = 3, shard_chars: int = 1 << 22) -> KneserNey:
+    """Count ``text`` of ``docs`` and store the model in the shared checkpoint folder.
+
+    A word's probability depends on the ``order`` - 1 words before it; ``order`` is 2 or more.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language_model")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = max(4, (chars // shard_chars).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        held: list[np.ndarray] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for table, keys in zip(("words", "pairs"), zip(*held, strict=True), strict=True):
-                keys, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield _packed(table, bits, keys, n[:, None])
+            grams = np.concatenate(held, axis=1)
+            for table, words in (("words", grams[-1:]), (f"grams{order}", grams)):
+                keys, first, n = np.unique(_gram_keys(words), return_index=True, return_counts=True)
+                yield _packed(table, bits, words[:, first], n[:, None], keys)
             held.clear()
 
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 tokens, lengths = _token_hashes(whole.column(0).slice(at, 1000).to_pylist())
-                held.append((tokens, _pair_key(_contexts(tokens, lengths), tokens)))
-                if sum(len(h[0]) for h in held) > 4_000_000:
+                held.append(_grams(tokens, lengths, order))
+                if sum(h.shape[1] for h in held) > 4_000_000:
                     yield from flush()
         if held:
             yield from flush()
 
     def store(rows: pa.Table) -> pa.Table:
+        """Write a shard of a table; give its totals, and what its sequences add to those a word shorter."""
         table, shard = rows["table"][0].as_py(), rows["shard"][0].as_py()
-        keys, sums = _unpacked(table, rows)
-        HashTable(folder, table, bits).write(shard, keys, sums)
-        column = sums[:, -1]
+        if table.startswith("total of "):
+            return rows
+        length = 1 if table == "words" else int(table.removeprefix("grams"))
+        words, sums, keys = _unpacked(table, length, _columns(table, order), rows)
+        HashTable(folder, table, bits, _columns(table, order)).write(shard, keys, sums)
+        seen = sums[:, 0]
         # Totals of the shard: the sum, the number of entries, and how many are 1, 2, 3 and 4.
-        totals = np.array([column.sum(), np.count_nonzero(column), *[np.count_nonzero(column == n) for n in (1, 2, 3, 4)]])
-        out = [pa.RecordBatch.from_pylist([{"table": f"total of {table}", "shard": shard, "keys": b"", "sums": totals.tobytes()}], PACKED_ARROW)]
-        if table == "pairs":
-            first, second = _pair_of(keys)
-            as_first = np.stack([column, column == 1, column == 2, column > 2, np.zeros(len(keys))], axis=1)
-            as_second = np.tile([0.0, 0, 0, 0, 1], (len(keys), 1))
-            out.append(_packed("links", bits, *_added(np.concatenate([first, second]), np.concatenate([as_first, as_second]))))
+        totals = np.array([seen.sum(), np.count_nonzero(seen), *[np.count_nonzero(seen == n) for n in (1, 2, 3, 4)]])
+        out = [pa.RecordBatch.from_pylist([{"table": f"total of {table}", "shard": shard, "sums": totals.tobytes()}], PACKED_ARROW)]
+        if length > 1:
+            words, seen = words[:, seen > 0], seen[seen > 0]
+            none = np.zeros(len(seen))
+            as_context = np.stack([none, seen, seen == 1, seen == 2, seen > 2], axis=1)
+            before = np.where(words[1] == START, seen, 1)  # only the start precedes a start, so its sequences keep their counts
+            shorter = np.concatenate([words[:-1], words[1:]], axis=1)
+            added = np.concatenate([as_context, np.stack([before, none, none, none, none], axis=1)])
+            out.append(_packed(f"grams{length - 1}", bits, *_added(shorter, added, _gram_keys(shorter))))
         return pa.Table.from_batches(out)
 
-    counted = docs.select("text").mapInArrow(count, PACKED)
-    stored = write_and_reload(counted.groupBy("table", "shard").applyInArrow(store, PACKED), run_folder(spark, "model_links"))
-    linked = stored.where("table = 'links'").groupBy("table", "shard").applyInArrow(store, PACKED)
-    rows = stored.where("table != 'links'").select("table", "sums").collect() + linked.select("table", "sums").collect()
-    totals = {t: sum((np.frombuffer(r["sums"]) for r in rows if r["table"] == f"total of {t}"), np.zeros(6)) for t in COLUMNS}
-    return KneserNey(folder, bits, totals)
+    rows = docs.select("text").mapInArrow(count, PACKED)
+    for _ in range(order):
+        rows = rows.groupBy("table", "shard").applyInArrow(store, PACKED)
+    totals = {t: np.zeros(6) for t in ("words", *[f"grams{n}" for n in range(1, order + 1)])}
+    for row in rows.select("table", "sums").collect():
+        totals[row["table"].removeprefix("total of ")] += np.frombuffer(row["sums"])
+    return KneserNey(folder, bits, order, totals)
 
 
 def score_texts(docs: DataFrame, model: KneserNey) -> DataFrame:

@@ -89,6 +89,22 @@ def test_language_model_is_a_distribution_and_learns_order(spark):
     assert scores[0][:2].tolist() == [7, 7]
 
 
+def test_language_model_tells_contexts_of_two_words_apart(spark):
+    texts = ["x a b", "y a c"] * 20 + ["a"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    right, wrong = language_model.train(docs).score(["x a b", "x a c"])[:, 3]
+    assert right > wrong + 1
+    right, wrong = language_model.train(docs, order=2).score(["x a b", "x a c"])[:, 3]
+    assert abs(right - wrong) < 1e-9
+
+
+def test_language_model_keeps_words_apart_whose_hashes_share_a_half(spark, monkeypatch):
+    hashes = {b"a": 7 << 32 | 1, b"b": 7 << 32 | 2, b"c": 9 << 32, b"d": 11 << 32}
+    monkeypatch.setattr(language_model.xxhash, "xxh3_64_intdigest", hashes.get)
+    grams = language_model._grams(*language_model._token_hashes(["a c", "b c", "a d"]), 2)
+    assert len(set(language_model._gram_keys(grams).tolist())) == 7  # of nine pairs two are repeated
+
+
 def test_language_model_of_nothing(spark):
     model = language_model.train(spark.createDataFrame([], "text string"))
     docs = spark.createDataFrame([(1, "a b", 0.5), (2, None, 0.5)], "doc_id long, text string, score double")
