@@ -89,11 +89,13 @@ def _revealing_words(docs: DataFrame, contexts: int, generalise: float, remove:
     """(doc_id, words): per document the words that reveal its entities, each with whether to remove it."""
     spark = docs.sparkSession
     spans = docs.select("doc_id", "text", F.explode(entity_spans("text")).alias("s"))
-    near = F.concat(F.substring("text", F.greatest(F.col("s.start") + 1 - NEAR, F.lit(1)), F.least(F.col("s.start"), F.lit(NEAR))),
-                    F.lit(" \x00 "), F.substring("text", F.col("s.stop") + 1, F.lit(NEAR)))
+    near = F.concat(F.when(F.col("s.start") <= NEAR, " ").otherwise(""),  # a blank where the text itself begins or ends
+                    F.substring("text", F.greatest(F.col("s.start") + 1 - NEAR, F.lit(1)), F.least(F.col("s.start"), F.lit(NEAR))),
+                    F.lit(" \x00 "), F.substring("text", F.col("s.stop") + 1, F.lit(NEAR)),
+                    F.when(F.length("text") <= F.col("s.stop") + NEAR, " ").otherwise(""))
     entity = F.concat_ws(":", F.col("s.kind"), F.lower("s.value"))
     mentions = write_and_reload(spans.select("doc_id", entity.alias("entity"), near.alias("near")), run_folder(spark, "mentions"))
-    # The outermost words may be cut off, so they don't count.
+    # The outermost pieces may be cut off, so they don't count; at an end of the text they are empty.
     inner = F.split("near", WHITE)
     words = F.array_distinct(F.transform(F.slice(inner, F.lit(2), F.greatest(F.size(inner) - 2, F.lit(0))), _word))
     pairs = mentions.select("doc_id", "entity", F.xxhash64("near").alias("context"), F.explode(words).alias("word"))

@@ -112,3 +112,12 @@ def test_words_that_disclose_an_entity_are_taken_out(spark):
     assert got[0] == "call of  at [EMAIL] the rest"
     assert got[15] == dict(rows)[15] and got[60] is None and got[61] == ""
     assert privacy.remove_personal_data(docs.where("false")).count() == 0
+
+
+def test_a_disclosing_name_may_open_or_close_a_text(spark):
+    # Names and addresses are made up for the test.
+    rows = [(i, f"Zamboni bob@site.org {w} plain text") for i, w in enumerate(["call", "use", "house"])]
+    rows += [(10 + i, f"plain {w} text amy@site.org Quimby") for i, w in enumerate(["call", "use", "house"])]
+    rows += [(20 + i, f"the plain text of number {i} at call use or house") for i in range(40)]
+    got = {r.doc_id: r.text for r in privacy.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == " [EMAIL] call plain text" and got[10] == "plain call text [EMAIL] "
