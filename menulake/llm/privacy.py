@@ -1,7 +1,7 @@
 """Find and remove personal data, and the words that would give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are protected entities and are found by
-pattern.  A word near an entity can disclose it just as well, when it hardly occurs elsewhere.
+pattern.  A word in the same document can disclose it just as well, when it hardly occurs elsewhere.
 How strongly word t reveals entity c is their pointwise mutual information in the corpus,
 
     PMI(t, c) = log2(p(t, c) / (p(t) p(c))),
@@ -10,7 +10,8 @@ set against the information of the entity itself, IC(c) = -log2 p(c): at a ratio
 occurs only together with the entity.  From ``generalise`` on, a word is replaced by a general
 mark, from ``remove`` on it is taken out, in all documents that hold the entity.  A pair counts
 only if it stands in at least ``contexts`` different surroundings, so copies of one sentence
-prove nothing.
+prove nothing: in so many documents where the text around the word or around the entity differs,
+or close together in so many places.
 
 Everything here is a Spark expression or join: no Python runs on the executors.
 """
@@ -33,6 +34,8 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 WHITE = r"[\x20\x09-\x0D]"
 NEAR = 60  # characters on either side of an entity that count as its surroundings
+NEIGHBOURS = 3  # words on either side of a word that count as its surroundings
+NAME = r"^(?=..)[\p{L}\p{M}]+(?:['\u2019\u2010\u2011-][\p{L}\p{M}]+)*$"  # two letters or more, also O'Brien and Jean-Luc
 
 
 def _luhn(digits: Column) -> Column:
@@ -85,6 +88,20 @@ def _word(w: Column) -> Column:
     return F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
 
 
+def _pairs_in_documents(docs: DataFrame, mentions: DataFrame, contexts: int) -> DataFrame:
+    """(entity, word, contexts, together) of the words anywhere in the documents that hold an entity."""
+    holders = mentions.groupBy("entity", "doc_id").agg(F.min(F.xxhash64("near")).alias("around_entity"))
+    often = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= contexts)  # others have too few documents
+    holders = write_and_reload(holders.join(often.select("entity"), "entity", "left_semi"), run_folder(docs.sparkSession, "repeated_entities"))
+    pieces = F.split("text", WHITE)
+    around = lambda i: F.xxhash64(F.slice("pieces", F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), F.least(i, F.lit(NEIGHBOURS)) + 1 + NEIGHBOURS))
+    words = docs.join(holders.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", pieces.alias("pieces"))
+    words = words.select("doc_id", F.explode(F.transform("pieces", lambda w, i: F.struct(_word(w).alias("word"), around(i).alias("around")))).alias("w"))
+    words = words.where(F.col("w.word").rlike(NAME)).groupBy("doc_id", F.col("w.word").alias("word")).agg(F.min("w.around").alias("around_word"))
+    pairs = words.join(holders, "doc_id").groupBy("entity", "word", "around_entity", "around_word").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("together"))
+
+
 def _revealing_words(docs: DataFrame, contexts: int, generalise: float, remove: float) -> DataFrame:
     """(doc_id, words): per document the words that reveal its entities, each with whether to remove it."""
     spark = docs.sparkSession
@@ -99,9 +116,11 @@ def _revealing_words(docs: DataFrame, contexts: int, generalise: float, remove:
     inner = F.split("near", WHITE)
     words = F.array_distinct(F.transform(F.slice(inner, F.lit(2), F.greatest(F.size(inner) - 2, F.lit(0))), _word))
     pairs = mentions.select("doc_id", "entity", F.xxhash64("near").alias("context"), F.explode(words).alias("word"))
-    pairs = pairs.where(F.col("word").rlike(r"^\p{L}{3,}$")).groupBy("entity", "word", "context").agg(
+    pairs = pairs.where(F.col("word").rlike(NAME)).groupBy("entity", "word", "context").agg(
         F.count_distinct("doc_id").alias("n"))
     pairs = pairs.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("together"))
+    pairs = pairs.unionByName(_pairs_in_documents(docs, mentions, contexts)).groupBy("entity", "word").agg(
+        F.max("contexts").alias("contexts"), F.max("together").alias("together"))
     pairs = write_and_reload(pairs.where(F.col("contexts") >= contexts), run_folder(spark, "disclosing_pairs"))
     terms = pairs.select("word").distinct()
     held = F.array_distinct(F.transform(F.split("text", WHITE), _word))

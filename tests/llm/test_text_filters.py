@@ -121,3 +121,18 @@ def test_a_disclosing_name_may_open_or_close_a_text(spark):
     rows += [(20 + i, f"the plain text of number {i} at call use or house") for i in range(40)]
     got = {r.doc_id: r.text for r in privacy.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[0] == " [EMAIL] call plain text" and got[10] == "plain call text [EMAIL] "
+
+
+def test_disclosing_names_of_any_form_are_found_a_paragraph_away(spark):
+    # Names and addresses are made up for the test.
+    rng = np.random.default_rng(8)
+    plain = lambda n: " ".join(rng.choice([f"{a}{b}o" for a in "bdfgklmnprst" for b in "aeiou"], n))
+    parts = [(plain(60), plain(60), plain(60)) for _ in range(4)]
+    rows = [(i, f"{a} O'Brien, Jean-Luc {b} Li {c} bob@site.org") for i, (a, b, c) in enumerate(parts)]
+    copied = f"{plain(20)} Quimby {plain(60)} amy@site.org {plain(30)}"  # one passage in four documents proves nothing
+    rows += [(10 + i, f"{plain(9)} {copied} {plain(9)}") for i in range(4)]
+    rows += [(20 + i, plain(300)) for i in range(200)]
+    got = {r.doc_id: r.text for r in privacy.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(4)] == [f"{a} ,  {b}  {c} [EMAIL]" for a, b, c in parts]
+    assert all(got[i] == dict(rows)[i] for i in range(20, 220))
+    assert all("Quimby" in got[i] for i in range(10, 14))
