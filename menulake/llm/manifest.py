@@ -5,10 +5,11 @@ languages, ordered by language, form the tree above them.  Two neighbouring node
 the next level; a last node without neighbour is hashed alone.
 
 The levels are stored as rows that name their parent.  One row's link spans up to ``SPAN`` levels and
-carries the sibling digests on the way, so a tree of a billion leaves is four links high and blocks
-of 256 nodes are all that a task ever holds.  A recursive query then ascends from every leaf at once:
+carries the sibling digests on the way, so a tree of a billion leaves is three links high and blocks
+of 4096 nodes are all that a task ever holds.  A recursive query then ascends from every leaf at once:
 at each link it appends the siblings to the leaf's proof and folds the digest computed from the row
-as it is now, which ends at the root only if the row is unchanged.
+as it is now, which ends at the root only if the row is unchanged.  A leaf's first link is stored with the
+leaf, so only the few upper links are looked up.
 
 Digests are lowercase hex SHA-256 of concatenated text and are kept as 32 bytes in between.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,9 @@ from menulake.operators.sequence import with_sequence
 from menulake.sources.tables import write_and_reload
 from menulake.workspace import run_folder
 
-SPAN = 8
+SPAN = 12
 WIDTH = 1 << SPAN
+NO_DOCUMENT = ["CAST(NULL AS BIGINT) AS doc_id", "CAST(NULL AS BINARY) AS current"]  # in nodes above the leaves
 TOP = 64  # first layer of the tree over the languages
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 
@@ -35,20 +38,22 @@ FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 LEVELS = """aggregate(sequence(1, {span}), array(transform(members, m -> m.digest)), (ls, j) -> IF(j > height, ls, concat(ls, array(
   transform(sequence(0, (size(element_at(ls, -1)) - 1) div 2), i -> unhex(sha2(lower(concat(
     hex(element_at(ls, -1)[2 * i]), coalesce(hex(get(element_at(ls, -1), 2 * i + 1)), ''))), 256)))))))"""
-MEMBERS = """transform(members, (m, i) -> struct(m.node, m.digest, IF(height = 0, array(), transform(sequence(0, height - 1), j ->
+MEMBERS = """transform(members, (m, i) -> struct(m.node, m.digest, m.doc_id, m.current, IF(height = 0, array(), transform(sequence(0, height - 1), j ->
   struct(shiftright(i, j) % 2 = 1 AS before, get(levels[j], shiftright(i, j) ^ 1) AS digest))) AS siblings))"""
 
-CLIMB = """WITH RECURSIVE climb(doc_id, leaf, node, subroot, folded, proof) AS (
-  SELECT doc_id, leaf, node, CAST(NULL AS BINARY), current, X'' FROM {leaves}
+FOLDED = """aggregate({siblings}, {start}, (h, s) -> unhex(sha2(lower(
+  IF(s.before, concat(hex(s.digest), hex(h)), concat(hex(h), coalesce(hex(s.digest), '')))), 256)))"""
+APPENDED = "aggregate({siblings}, {start}, (p, s) -> concat(p, coalesce(s.digest, X'')))"
+CLIMB = f"""WITH RECURSIVE climb(doc_id, leaf, node, subroot, folded, proof) AS (
+  SELECT doc_id, digest, parent, CAST(NULL AS BINARY), {FOLDED.format(siblings="siblings", start="current")},
+    {APPENDED.format(siblings="siblings", start="X''")} FROM {{leaves}}
   UNION ALL
-  SELECT c.doc_id, c.leaf, n.parent, coalesce(c.subroot, IF(n.node >= {top}, n.digest, NULL)),
-    aggregate(n.siblings, c.folded, (h, s) -> unhex(sha2(lower(
-      IF(s.before, concat(hex(s.digest), hex(h)), concat(hex(h), coalesce(hex(s.digest), '')))), 256))),
-    aggregate(n.siblings, c.proof, (p, s) -> concat(p, coalesce(s.digest, X'')))
-  FROM climb c JOIN {nodes} n ON c.node = n.node)
-SELECT doc_id, lower(hex(leaf)) AS leaf, coalesce(lower(hex(subroot)), {root}) AS subroot, {root} AS root,
-  sha2(lower(hex(proof)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root, lower(hex(folded)) = {root} AS verified
-FROM climb WHERE node = {summit}"""
+  SELECT c.doc_id, c.leaf, n.parent, coalesce(c.subroot, IF(n.node >= {{top}}, n.digest, NULL)),
+    {FOLDED.format(siblings="n.siblings", start="c.folded")}, {APPENDED.format(siblings="n.siblings", start="c.proof")}
+  FROM climb c JOIN {{nodes}} n ON c.node = n.node)
+SELECT doc_id, lower(hex(leaf)) AS leaf, coalesce(lower(hex(subroot)), {{root}}) AS subroot, {{root}} AS root,
+  sha2(lower(hex(proof)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root, lower(hex(folded)) = {{root}} AS verified
+FROM climb WHERE node = {{summit}}"""
 
 
 def leaf_digest(*fields: str) -> Column:
@@ -64,12 +69,12 @@ def _node(layer: Column | int, first: str) -> Column:
 
 
 def _link_layer(level: DataFrame, layer: int, above: int) -> DataFrame:
-    """Blocks of (tree, n, pos, first, digest) nodes, each with its members, their siblings and the node they lead to.
+    """Blocks of (tree, n, pos, first, digest, doc_id, current) nodes, each with its members, their siblings and the node they lead to.
 
     ``above`` is the layer that the last node of a tree belongs to.
     """
     blocks = level.withColumn("node", _node(layer, "first")).groupBy("tree", "n", F.expr(f"pos div {WIDTH}").alias("pos")).agg(
-        F.min("first").alias("first"), F.sort_array(F.collect_list(F.struct("pos", "node", "digest"))).alias("members"))
+        F.min("first").alias("first"), F.sort_array(F.collect_list(F.struct("pos", "node", "digest", "doc_id", "current"))).alias("members"))
     blocks = blocks.withColumn("height", F.least(F.lit(SPAN), F.when(F.col("n") == 1, 0).otherwise(F.length(F.bin(F.col("n") - 1)))))
     blocks = blocks.withColumn("levels", F.expr(LEVELS.format(span=SPAN)))
     done = F.col("n") <= WIDTH
@@ -77,19 +82,15 @@ def _link_layer(level: DataFrame, layer: int, above: int) -> DataFrame:
                          _node(F.when(done, above).otherwise(layer + 1), "first").alias("parent"), F.expr(MEMBERS).alias("members"))
 
 
-def _links(blocks: DataFrame) -> DataFrame:
-    return blocks.select("parent", F.inline("members"))
-
-
-def _forest(level: DataFrame, layer: int, above: int | None, folder: str) -> tuple[DataFrame | None, DataFrame]:
-    """All links of the trees of ``level``, and the last node of each tree."""
-    links, tops = None, None
+def _forest(level: DataFrame, layer: int, above: int | None, folder: str) -> tuple[list[DataFrame], DataFrame]:
+    """The links of each layer of the trees of ``level``, and the last node of each tree."""
+    links, tops = [], None
     while True:
         blocks = write_and_reload(_link_layer(level, layer, above or layer + 1), f"{folder}/layer_{layer}")
-        level = blocks.where("not done").select("tree", "n", "pos", "first", "digest")
+        links.append(blocks.select("parent", F.inline("members")))
         top = blocks.where("done").select("tree", "first", "digest", F.col("parent").alias("node"))
-        links = _links(blocks) if links is None else links.unionByName(_links(blocks))
         tops = top if tops is None else tops.unionByName(top)
+        level = blocks.where("not done").selectExpr("tree", "n", "pos", "first", "digest", *NO_DOCUMENT)
         if level.isEmpty():
             return links, tops
         layer += 1
@@ -120,26 +121,25 @@ def verify_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "manifest")
     found = [f"found_{c}" if f"found_{c}" in docs.columns else c for c in FIELDS]
-    leaves = docs.select("doc_id", "lang", leaf_digest(*FIELDS).alias("leaf"), leaf_digest(*found).alias("current"))
+    leaves = docs.select(F.col("doc_id").cast("long"), "lang", leaf_digest(*FIELDS).alias("leaf"), leaf_digest(*found).alias("current"))
     leaves = write_and_reload(leaves, f"{folder}/digests")
     order = [F.col("lang").asc_nulls_first(), F.col("doc_id"), F.col("leaf"), F.col("current")]
-    leaves = write_and_reload(with_sequence(leaves, order, name="first", start=0), f"{folder}/leaves")
+    leaves = with_sequence(leaves, order, name="first", start=0)
     if leaves.isEmpty():
         return leaves.select("doc_id", *[F.lit("").alias(c) for c in ("leaf", "subroot", "root", "proof_sha256", "folded_root")], F.lit(True).alias("verified"))
     trees = leaves.groupBy(F.col("lang").alias("_lang")).agg(F.min("first").alias("tree"), F.count(F.lit(1)).alias("n"))
     level = join_checked_small(leaves, trees, F.col("lang").eqNullSafe(F.col("_lang")), "inner").select(
-        "tree", "n", (F.col("first") - F.col("tree")).alias("pos"), "first", F.col("leaf").alias("digest"))
-    links, subroots = _forest(level, 0, TOP, folder)
+        "tree", "n", (F.col("first") - F.col("tree")).alias("pos"), "first", F.col("leaf").alias("digest"), "doc_id", "current")
+    (leaves, *links), subroots = _forest(level, 0, TOP, folder)
     subroots = with_sequence(subroots, [F.col("first")], name="pos", start=0)
-    n = subroots.count()
+    n, summit = subroots.count(), subroots
     if n > 1:
-        level = subroots.select(F.lit(0).alias("tree"), F.lit(n).alias("n"), "pos", "first", "digest")
+        level = subroots.selectExpr("0 AS tree", f"{n} AS n", "pos", "first", "digest", *NO_DOCUMENT)
         more, summit = _forest(level, TOP, None, folder)
-        links = links.unionByName(more)
-    else:
-        summit = subroots
+        links += more
+    nodes = reduce(DataFrame.unionByName, links, leaves.where("false")).select("node", "digest", "parent", "siblings")
     root = summit.select("node", "digest").first()
     with _unlimited_recursion(spark):
-        found = spark.sql(CLIMB, leaves=leaves.withColumn("node", F.col("first")), nodes=links, top=TOP << 56,
+        found = spark.sql(CLIMB, leaves=leaves, nodes=nodes, top=TOP << 56,
                           root=root["digest"].hex(), summit=root["node"])
         return write_and_reload(found, f"{folder}/verified")
