@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menulake.analytics import cuisines, dishes, mart, quality, ratings, terms
+from menulake.analytics import cuisines, dishes, mart, mentions, quality, ratings, terms
 from menulake.analytics.chains import chain_clusters
 from menulake.jobs.curation import raw_from_catalog
 from menulake.operators.similarity import near_duplicate_pairs
@@ -98,6 +98,11 @@ def menu_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dishes.menu_price_changes(read_table(spark, data_dir, "food_items"), read_table(spark, data_dir, "menu_scrapes"))
 
 
+def dish_review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a restaurant's reviews mention each dish on its menu, and their mean rating."""
+    return mentions.dish_review_ratings(read_table(spark, data_dir, "food_items"), read_table(spark, data_dir, "reviews"))
+
+
 def restaurant_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per listed restaurant, written to the lake."""
     wide = mart.restaurant_mart(_listings(spark, data_dir), read_table(spark, data_dir, "food_items"),

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menulake.sources.tables import table_path
-from menulake.streaming import ingest, pages, reviews
+from menulake.sources.tables import read_table, table_path
+from menulake.streaming import curated, ingest, pages, reviews
 from menulake.workspace import run_folder
 
 
@@ -25,6 +25,14 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingested_rows(spark, f"{folder}/lake")
 
 
+def stream_curated_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Curated reviews of all exports landed so far; scheduled runs name a ``target`` folder and go on where the last one stopped."""
+    folder = target or run_folder(spark, "stream_curated_reviews")
+    _run(curated.start_curated_reviews(spark, table_path(data_dir, "landed_objects"), read_table(spark, data_dir, "restaurant_info"),
+                                       f"{folder}/lake", f"{folder}/checkpoint"))
+    return curated.curated_reviews(spark, f"{folder}/lake")
+
+
 def stream_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running review counts and mean rating per restaurant name."""
     folder = run_folder(spark, "stream_review_counts")

@@ -16,6 +16,8 @@ The stream's checkpoint records which batches are done, so a restart continues w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ def table_schema(table: str) -> str:
     return f"object_key string, event_time timestamp, id bigint, {columns}"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the micro-batch's partition of an output, replacing what an earlier attempt left there."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
@@ -49,15 +52,18 @@ def prepare_lake(spark: SparkSession, lake: str, database: str | None = None) ->
     """
     schemas = {"_ingested_keys": REGISTRY, "_rows": ROWS, "_quarantine": QUARANTINE} | {t: table_schema(t) for t in RAW_TABLE_COLUMNS}
     for name, schema in schemas.items():
-        _write_batch(spark.createDataFrame([], schema), f"{lake}/{name}", -1)
+        write_batch(spark.createDataFrame([], schema), f"{lake}/{name}", -1)
     for t, cols in RAW_TABLE_COLUMNS.items() if database else ():
         names = ", ".join(f"r.`{c}`" for c in (*cols, "object_key", "event_time"))
         register_view(spark, t, f"SELECT {names} FROM parquet.`{lake}/{t}` r LEFT SEMI JOIN ({CURRENT.format(lake=lake)}) k "
                       "ON r.object_key = k.object_key AND r.event_time = k.event_time", database)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, lake: str) -> None:
-    """Process one micro-batch of landed-object events into the lake under ``lake``."""
+def ingest_batch(batch: DataFrame, batch_id: int, lake: str, derive: Callable[[SparkSession, int], None] | None = None) -> None:
+    """Process one micro-batch of landed-object events into the lake under ``lake``.
+
+    ``derive`` writes what follows from the batch's rows, before readers are told that the rows count.
+    """
     spark = batch.sparkSession
     events = create_events(batch)
     first = events.groupBy("object_key").agg(F.min(F.struct("event_time", "body", "table_name")).alias("_e"))
@@ -70,29 +76,32 @@ def ingest_batch(batch: DataFrame, batch_id: int, lake: str) -> None:
     lines.persist()
     try:
         good = lines.where(F.col("reason").isNull()).select("object_key", "event_time", "table_name", "id", "fields")
-        _write_batch(good, f"{lake}/_rows", batch_id)
+        write_batch(good, f"{lake}/_rows", batch_id)
         for t, cols in RAW_TABLE_COLUMNS.items():
             typed = good.where(F.col("table_name") == t).select(
                 "object_key", "event_time", "id", *[F.col("fields")[i].alias(c) for i, c in enumerate(cols[1:])])
-            _write_batch(typed, f"{lake}/{t}", batch_id)
+            write_batch(typed, f"{lake}/{t}", batch_id)
         bad = lines.where(F.col("reason").isNotNull()).select(
             "object_key", "event_time", "line_no", "reason", "raw_line")
-        _write_batch(bad, f"{lake}/_quarantine", batch_id)
-        _write_batch(first.select("object_key", "event_time"), f"{lake}/_ingested_keys", batch_id)
+        write_batch(bad, f"{lake}/_quarantine", batch_id)
+        if derive:
+            spark.catalog.refreshByPath(lake)
+            derive(spark, batch_id)
+        write_batch(first.select("object_key", "event_time"), f"{lake}/_ingested_keys", batch_id)
     finally:
         lines.unpersist()
     spark.catalog.refreshByPath(lake)
 
 
 def start_ingest(spark: SparkSession, landed_path: str, lake: str, checkpoint: str, files_per_trigger: int = 100,
-                 database: str | None = None):
+                 database: str | None = None, derive: Callable[[SparkSession, int], None] | None = None):
     """Start the ingest stream over the landed-object files at ``landed_path``; returns the query.
 
     With ``database`` the raw tables are catalogued there from the start and refreshed in each batch.
     """
     prepare_lake(spark, lake, database)
     stream = parquet_stream(spark, landed_path, files_per_trigger)
-    return (stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, lake))
+    return (stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, lake, derive))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
