@@ -24,6 +24,8 @@ ship_with_tasks(__name__)
 WHITE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
+JOINED = 200  # new pieces encoded as one text
+
 
 class _Numbers(dict):
     """Numbers pieces in the order of their first appearance and lists the new ones."""
@@ -50,19 +52,34 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.numbers = _Numbers()
-        self.start = np.zeros(1, np.int64)
+        self.start = self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Store the ids of new pieces."""
-        flat: list[int] = []
-        ends = np.empty(len(pieces), np.int64)
-        for at in range(0, len(pieces), 4096):
-            for k, e in enumerate(self.tokenizer.encode_batch_fast(pieces[at:at + 4096], add_special_tokens=False), at):
-                flat += e.ids
-                ends[k] = len(flat)
-        self.start = np.concatenate([self.start, ends + self.start[-1]])
-        self.ids = np.concatenate([self.ids, np.asarray(flat, np.uint32)])
+        """Store the ids of new pieces.
+
+        Pieces that begin with white space and hold a word keep their ids when they follow one another, so
+        many are encoded as one text and its ids are dealt out by their place in it.
+        """
+        runs, apart = [], []
+        for k, p in enumerate(pieces):
+            (runs if p[0] in WHITE and p[-1] not in WHITE and "<" not in p else apart).append(k)
+        stop = np.cumsum([len(pieces[k]) for k in runs], dtype=np.int64)
+        texts = ["".join([pieces[k] for k in runs[at:at + JOINED]]) for at in range(0, len(runs), JOINED)]
+        flat, counts, before = [], [np.zeros(0, np.int64)], 0
+        for at, e in zip(range(0, len(runs), JOINED), self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+            places = np.array([end for _, end in e.offsets], np.int64)
+            counts.append(np.diff(np.searchsorted(places, stop[at:at + JOINED] - before, side="right"), prepend=0))
+            before = stop[min(at + JOINED, len(runs)) - 1]
+            flat += e.ids
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast([pieces[k] for k in apart], add_special_tokens=False)]
+        counts.append(np.array([len(ids) for ids in alone], np.int64))
+        flat += [i for ids in alone for i in ids]
+        size, start = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        size[runs + apart] = found = np.concatenate(counts)
+        start[runs + apart] = np.cumsum(found) - found + len(self.ids)
+        self.start, self.size = np.concatenate([self.start, start]), np.concatenate([self.size, size])
+        self.ids = np.concatenate([self.ids, np.array(flat, np.uint32)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
@@ -80,7 +97,7 @@ class PieceEncoder:
             if was_on:
                 gc.enable()
         numbers = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-        lengths = self.start[numbers + 1] - self.start[numbers]
+        lengths = self.size[numbers]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         places = np.repeat(self.start[numbers] - ends[:-1], lengths) + np.arange(ends[-1])
         text_ends = ends[np.cumsum([len(p) for p in parts], dtype=np.int64)]
