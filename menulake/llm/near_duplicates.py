@@ -9,7 +9,7 @@ a bucket; at similarity 0.8 the chance to share none is below 10^-7.
 A bucket of few sets yields all its pairs.  A larger one yields a star: its members are linked
 to ``CENTRES`` of them, the most typical member of each of as many random parts, so pairs grow
 with the number of members and not with its square.  The parts are drawn anew in every bucket,
-which gives each set of a large group dozens of typical centres.  Candidates that the bins show to be far apart are dropped; the
+so a set of a large group meets many centres over its buckets.  Candidates that the bins show to be far apart are dropped; the
 rest are confirmed on their full sets, except where both sides already are in one group.
 
 Two similar sets may meet only in large buckets, with neither near a centre, when many texts share
@@ -36,7 +36,7 @@ from menulake.workspace import run_folder
 
 ship_with_tasks(__name__)
 
-BINS, BAND_BINS, SMALL_BUCKET, CENTRES = 128, 4, 8, 12
+BINS, BAND_BINS, SMALL_BUCKET, CENTRES = 128, 4, 8, 2
 MARGIN = 0.15  # more than four standard deviations of a similarity estimated from the bins
 SET_BITS = np.uint64(64 - (BINS - 1).bit_length())
 _random = np.random.default_rng(7)
