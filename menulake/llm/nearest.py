@@ -28,13 +28,17 @@ from menulake.workspace import run_folder
 ship_with_tasks(__name__)
 
 HITS = "query_id long, vec_id long, score long"
+LARGEST = 2 ** 63 - 1  # scores beyond it count as it
 
 
 def whole_numbers(vector: str, scale: float) -> Column:
-    """floor(scale * x) of each component; NULL for a vector with a missing or non-finite one."""
+    """floor(scale * x) of each component; NULL for a vector with a missing or non-finite one.
+
+    A component beyond the range of 64-bit integers counts as the nearest number in it.
+    """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    good = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < 2.0 ** 31) & ~F.isnan(x))
-    return F.when(good, F.transform(scaled, lambda x: F.floor(x).cast("long")))
+    good = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    return F.when(good, F.transform(scaled, lambda x: F.floor(F.greatest(F.least(x, F.lit(2.0 ** 63 - 1024)), F.lit(-2.0 ** 63 + 1024))).cast("long")))
 
 
 class KdTree:
@@ -60,7 +64,7 @@ class KdTree:
         """(query's place, vector ids, scores): the k best of each query that reach its ``floor``."""
         bounds = np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
         nearest_first = np.argsort(-bounds, axis=1)
-        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(ids)
+        best = [(np.zeros(0, np.int64), np.zeros(0, queries.dtype))] * len(ids)
         kth, live = floor.copy(), np.arange(len(ids))
         for step in range(len(self.leaves)):
             leaf = nearest_first[live, step]
@@ -89,7 +93,7 @@ class KdTree:
 def _matrix(column: pd.Series) -> np.ndarray:
     """Vectors as rows of exact numbers: doubles hold every inner product below 2**53, Python integers the rest."""
     m = np.array(column.tolist(), np.int64).reshape(len(column), -1)
-    largest = int(np.abs(m).max(initial=0))
+    largest = max(int(m.max(initial=0)), -int(m.min(initial=0)))
     return m.astype(np.float64 if largest * largest * m.shape[1] < 2 ** 53 else object)
 
 
@@ -102,9 +106,9 @@ def _search_shard(k: int):
             v, q = _matrix(vectors["v"]), _matrix(queries["v"])
             if v.dtype != q.dtype:
                 v, q = v.astype(object), q.astype(object)
-            ids, floor = queries["vec_id"].to_numpy(), queries["floor"].to_numpy().astype(np.float64)
+            ids, floor = queries["vec_id"].to_numpy(), queries["floor"].to_numpy().astype(q.dtype)
             for n, i, s in KdTree(vectors["vec_id"].to_numpy(), v).search(ids, q, k, floor):
-                found.append(pd.DataFrame({"query_id": ids[n], "vec_id": i, "score": s.astype(np.int64)}))
+                found.append(pd.DataFrame({"query_id": ids[n], "vec_id": i, "score": np.clip(s, -LARGEST, LARGEST).astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     return search
@@ -121,8 +125,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: float = 64.0,
 
     ``queries`` is a condition on ``vectors``; a query never finds its own id, and vectors of another
     length are not compared.  Equal scores go to the smaller id.  A query with fewer than ``k``
-    others gets all of them.  Vectors that are NULL, empty, or hold a NULL, a non-finite component or
-    one beyond 2**31 after scaling take no part.  A shard has about ``shard_rows`` vectors.
+    others gets all of them.  Vectors that are NULL, empty, or hold a NULL or non-finite component take no part.  A shard has about ``shard_rows`` vectors.
     """
     spark = vectors.sparkSession
     known = vectors.select(F.col(vec_id).alias("vec_id"), whole_numbers(vector, scale).alias("v"),
@@ -143,13 +146,13 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: float = 64.0,
         left = trees.where(shard).select("vec_id", "v", "length", "shard", copies)
         return left.groupBy(groups).cogroup(ask.groupBy(groups)).applyInPandas(_search_shard(k), HITS)
 
-    first = asked.withColumn("shard", F.lit(0)).withColumn("floor", F.lit(-(2.0 ** 62)))
+    first = asked.withColumn("shard", F.lit(0)).withColumn("floor", F.lit(-LARGEST))
     near = write_and_reload(search(F.col("shard") == 0, first), run_folder(spark, "top_k_first_shard"))
     kth = near.groupBy("query_id").agg(F.min("score").alias("low"), F.count(F.lit(1)).alias("n")).select(
         F.col("query_id").alias("vec_id"), F.when(F.col("n") == k, F.col("low")).alias("kth"))
     others = F.explode(F.sequence(F.lit(1), F.lit(shards - 1))).alias("shard")
     rest = asked.join(kth, "vec_id", "left").select(
-        "vec_id", "v", "length", "block", F.coalesce(F.col("kth").cast("double"), F.lit(-(2.0 ** 62))).alias("floor"), others)
+        "vec_id", "v", "length", "block", F.coalesce("kth", F.lit(-LARGEST)).alias("floor"), others)
     hits = near.unionByName(search(F.col("shard") > 0, rest))
     return _best(hits, k).select("query_id", "rank", "vec_id", "score")
 

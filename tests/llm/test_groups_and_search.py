@@ -80,6 +80,16 @@ def test_top_k_matches_all_scores_with_ties_and_bad_vectors(spark):
     assert nearest.top_k(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_top_k_of_large_components(spark):
+    vectors = [[5e7, 1.0], [1e7, 0.0], [1e7, 1 / 64], [-3e7, 2.0], [1.0, 1.0], [1e300, 0.0]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.top_k(df.where("vec_id < 5"), F.col("vec_id") == 0, k=3, shard_rows=2).orderBy("rank").collect()
+    score = lambda v: int(64 * 5e7) * int(64 * v[0]) + 64 * int(64 * v[1])  # above 2**53, where doubles would tie
+    assert [(r.vec_id, r.score) for r in got] == [(2, score(vectors[2])), (1, score(vectors[1])), (4, score(vectors[4]))]
+    best = nearest.top_k(df, F.col("vec_id") == 0, k=1).first()
+    assert (best.vec_id, best.score) == (5, nearest.LARGEST)
+
+
 def test_shards_are_even_although_one_source_holds_most_rows(spark):
     rng = random.Random(1)
     rows = [(i, "é" * rng.randint(0, 300) if i % 9 else None, rng.choice(["hot"] * 9 + ["b", None]), "en", 1) for i in range(4000)]
