@@ -5,6 +5,10 @@ number of words and its link density, those of the blocks before and after it, a
 it stands (inside an article, a heading, or a part marked as navigation, notice, advert or
 comments).  A decision tree trained on a small labelled table of blocks keeps or drops it.
 
+A class name such as ``sidebar`` marks a part beside the main text, but not if the part holds the page's first
+article or, on a page without any, its first title or three quarters of its words: ``has-sidebar`` is then a
+property of the page.
+
 The table comes from page layouts made up for the purpose (``labelled_pages``), in which the
 main blocks carry the attribute ``main``.  Each page is read once, in the task that reads it.
 """
@@ -12,6 +16,7 @@ main blocks carry the attribute ``main``.  Each page is read once, in the task t
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import product
@@ -41,14 +46,17 @@ ASIDE_NAMES = frozenset(
     "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
             "in_article", "aside", "heading")
+NOWHERE = ("", False, False, False, False, False, ())
 
 
 class _Blocks(HTMLParser):
-    """Collects [text, words, linked words, in article, aside, heading, main] of each block."""
+    """Collects [text, words, linked words, in article, aside, heading, main, named parts] of each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple] = []  # tag, in article, aside, silent, in link, main
+        self.open: list[tuple] = []  # tag, in article, aside, silent, in link, main, parts around it named like ASIDE_NAMES
+        self.named = 0
+        self.around: dict[str, tuple[int, ...]] = {}  # the named parts that hold the first article and the first title
         self.blocks: list[list] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -56,9 +64,9 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            top = self.open[-1] if self.open else ("", False, False, False, False, False)
+            top = self.open[-1] if self.open else NOWHERE
             heading = any(re.fullmatch("h[1-6]", t[0]) for t in self.open[-3:])
-            self.blocks.append([text, text.count(" ") + 1, self.linked, top[1], top[2], heading, top[5]])
+            self.blocks.append([text, text.count(" ") + 1, self.linked, top[1], top[2], heading, top[5], top[6]])
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -70,11 +78,28 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
-        _, article, aside, silent, link, main = self.open[-1] if self.open else ("", False, False, False, False, False)
+        _, article, aside, silent, link, main, parts = self.open[-1] if self.open else NOWHERE
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())}
-        beside = tag in ASIDE_TAGS or tag == "header" and not article or bool(names & ASIDE_NAMES)
-        self.open.append((tag, article or tag in ("article", "main"), aside or beside and tag not in ("html", "body"),
-                          silent or tag in SILENT_TAGS, link or tag == "a", main or any(k == "main" for k, _ in attrs)))
+        if names & ASIDE_NAMES and tag not in ("html", "body"):
+            parts = (*parts, self.named)
+            self.named += 1
+        if tag in ("article", "main"):
+            article = True
+            self.around.setdefault("article", parts)
+        elif tag == "h1":
+            self.around.setdefault("title", parts)
+        self.open.append((tag, article, aside or tag in ASIDE_TAGS or tag == "header" and not article, silent or tag in SILENT_TAGS,
+                          link or tag == "a", main or any(k == "main" for k, _ in attrs), parts))
+
+    def beside(self) -> set[int]:
+        """The named parts that do stand beside the main text."""
+        if "article" in self.around:
+            return set(range(self.named)) - set(self.around["article"])
+        words: Counter[int] = Counter()
+        for b in self.blocks:
+            words.update(dict.fromkeys(b[7], b[1]))
+        most = {part for part, n in words.items() if 4 * n > 3 * sum(b[1] for b in self.blocks)}
+        return set(range(self.named)) - most - set(self.around.get("title", ()))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -100,9 +125,9 @@ def page_blocks(html: str) -> list[tuple[str, list[float], bool]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    b = parser.blocks
+    b, beside = parser.blocks, parser.beside()
     size = [(0.0, 0.0), *((float(x[1]), min(1.0, x[2] / x[1])) for x in b), (0.0, 0.0)]
-    return [(x[0], [*size[i + 1], *size[i], *size[i + 2], float(x[3]), float(x[4]), float(x[5])], bool(x[6]))
+    return [(x[0], [*size[i + 1], *size[i], *size[i + 2], float(x[3]), float(x[4] or not beside.isdisjoint(x[7])), float(x[5])], bool(x[6]))
             for i, x in enumerate(b)]
 
 
@@ -123,7 +148,9 @@ def labelled_pages() -> list[str]:
         body = "".join(f"<p main>{words(n)}</p>" for n in sizes)
         if holder in ("article", "main"):  # adverts, links and comments also stand within articles
             body += f"<p main>{link}</p><div class=advert>{words(14)}</div><section class=comments><p>{words(22)}</p></section>"
+            body += f"<ul><li main>{link} {words(2)}</li><li main>{link}</li><li main><a href='/'>{words(3)}</a> {words(2)}</li></ul>"
         pages.append(f"{before}<{holder}><h1 main>{words(6)}</h1>{body}</{holder}>{after}")
+    pages += [f"<{holder}><p main>{words(n)}</p></{holder}>" for holder in ("article", "main") for n in (1, 2, 3, 6, 12, 40)]
     return pages
 
 
