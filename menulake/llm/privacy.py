@@ -11,13 +11,17 @@ occurs only together with the entity.  From ``generalise`` on, a word is replace
 mark, from ``remove`` on it is taken out, in all documents that hold the entity.  A pair counts
 only if it stands in at least ``contexts`` different surroundings, so copies of one sentence
 prove nothing: in so many documents where the text around the word or around the entity differs,
-or close together in so many places.
+or close together in so many places.  And it counts only if chance does not explain it: by chance alone, n documents
+that hold the word all hold the entity with a probability of 2 ** (-n PMI), which must be below one in the square
+of the number of documents.
 
 Everything here is a Spark expression or join: no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,23 +62,52 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 SPAN = "struct<start:int,kind:int,stop:int,value:string>"
+PART = 256
+
+
+def _in_turn(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str,
+             extract: Callable[[Column, Column], Column] = lambda at, last: F.lit("")) -> Column:
+    """What ``step`` gives for each item, in one array of ``kind``.
+
+    ``step`` takes ``done`` and an item, and returns the next place in the text and an array of results.  ``done`` has the
+    place reached so far, ``at``.  Items are taken in parts, as adding to one long array would copy it each time;
+    ``extract`` may cut out the text that a part needs, from the place reached to the part's last item, which is
+    ``done["text"]`` and begins at ``done["first"]``.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def add(done: Column, item: Column) -> Column:
+        at, found = step(done, item)
+        return F.struct(at.alias("at"), done["first"].alias("first"), done["text"].alias("text"), F.concat(done["found"], found).alias("found"))
+
+    def whole(items: Column) -> Column:
+        def part(done: Column, number: Column) -> Column:
+            some, at = F.slice(items, number, F.lit(PART)), F.element_at(done, -1)["at"]
+            text = extract(at, F.element_at(some, -1))
+            start = F.struct(at.alias("at"), at.alias("first"), text.alias("text"), none.alias("found"))
+            return F.array_append(done, F.aggregate(some, start, add, lambda d: F.struct(d["at"].alias("at"), d["found"].alias("found"))))
+
+        begin = F.array(F.struct(F.lit(0).alias("at"), none.alias("found")))
+        numbers = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(PART))).otherwise(F.array().cast("array<int>"))
+        return F.flatten(F.transform(F.aggregate(numbers, begin, part), lambda p: p["found"]))
+
+    return F.transform(F.array(items), whole)[0]  # named by a lambda, the items are computed only once
 
 
 def _found(text: Column, kind: str) -> Column:
     """Spans of one kind: matches lie between the pieces that splitting at the pattern leaves."""
     values = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
     pieces = F.zip_with(F.split(text, PATTERNS[kind], -1), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(done: Column, piece: Column) -> Column:
+    def step(done: Column, piece: Column) -> tuple[Column, Column]:
         first = done["at"] + F.length(piece["gap"])
         after = first + F.coalesce(F.length(piece["value"]), F.lit(0))
         span = F.struct(first.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), after.alias("stop"), piece["value"].alias("value"))
         good = F.when(piece["value"].isNotNull(), _valid(kind, piece["value"])).otherwise(False)
-        return F.struct(after.alias("at"), F.when(good, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        return after, F.when(good, F.array(span)).otherwise(nothing)
 
     nothing = F.array().cast(f"array<{SPAN}>")
-    return F.when(F.size(values) > 0, F.aggregate(pieces, start, step)["spans"]).otherwise(nothing)
+    return F.when(F.size(values) > 0, _in_turn(pieces, step, SPAN)).otherwise(nothing)
 
 
 def entity_spans(text: str) -> Column:
@@ -134,7 +167,8 @@ def _revealing_words(docs: DataFrame, contexts: int, generalise: float, remove:
     together = F.least("together", "with_word", "with_entity")
     known = known.withColumn("share", F.log2(together * total / (F.col("with_word") * F.col("with_entity"))) /
                              F.greatest(F.log2(total / F.col("with_entity")), F.lit(1e-9)))
-    revealing = known.where(F.col("share") >= generalise).select("entity", "word", (F.col("share") >= remove).alias("remove"))
+    proof = together * F.log2(together * total / (F.col("with_word") * F.col("with_entity")))
+    revealing = known.where((F.col("share") >= generalise) & (proof >= 2 * F.log2(total))).select("entity", "word", (F.col("share") >= remove).alias("remove"))
     of_documents = mentions.select("doc_id", "entity").distinct().join(revealing, "entity")
     return of_documents.groupBy("doc_id", "word").agg(F.max("remove").alias("remove")).groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "remove"))).alias("words"))
@@ -142,19 +176,17 @@ def _revealing_words(docs: DataFrame, contexts: int, generalise: float, remove:
 
 def _word_spans(text: str, words: str) -> Column:
     """Spans of the listed words: kind 4 to generalise, 5 to remove."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    nothing = F.array().cast(f"array<{SPAN}>")
 
-    def step(done: Column, piece: Column) -> Column:
+    def step(done: Column, piece: Column) -> tuple[Column, Column]:
         remove = F.element_at(words, _word(piece))
         first = done["at"] + F.length(F.regexp_extract(piece, r"^[^\p{L}\p{N}]*", 0))
         bare = F.regexp_replace(piece, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
         span = F.struct(first.alias("start"), F.when(remove, 5).otherwise(4).alias("kind"),
                         (first + F.length(bare)).alias("stop"), bare.alias("value"))
-        return F.struct((done["at"] + F.length(piece) + 1).alias("at"),
-                        F.when(remove.isNotNull(), F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        return done["at"] + F.length(piece) + 1, F.when(remove.isNotNull(), F.array(span)).otherwise(nothing)
 
-    return F.when(F.col(words).isNotNull(), F.aggregate(F.split(text, WHITE, -1), start, step)["spans"]).otherwise(
-        F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.col(words).isNotNull(), _in_turn(F.split(text, WHITE, -1), step, SPAN)).otherwise(nothing)
 
 
 def find_personal_data(docs: DataFrame, contexts: int = 3, generalise: float = 0.9, remove: float = 0.98) -> DataFrame:
@@ -172,18 +204,18 @@ def find_personal_data(docs: DataFrame, contexts: int = 3, generalise: float = 0
 def sanitised(text: str, spans: Column) -> Column:
     """The text with its spans replaced by a mark of their kind; words to remove leave nothing."""
     marks = F.array(*[F.lit(f"[{k.upper()}]") for k in (*KINDS, "word")], F.lit(""))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text), done["at"] + 1, span["start"] - done["at"])
-        more = F.concat(done["parts"], F.array(gap, F.get(marks, span["kind"])))
-        apart = span["start"] >= done["at"]  # of overlapping spans the first names the mark
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), F.when(apart, more).otherwise(done["parts"]).alias("parts"))
+    end = F.struct(F.length(text).alias("start"), F.lit(-1).alias("kind"), F.length(text).alias("stop"), F.lit("").alias("value"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(F.col(text), done["at"] + 1, F.length(text)))
+    def step(done: Column, span: Column) -> tuple[Column, Column]:
+        at = done["at"]
+        gap = F.substring(done["text"], at - done["first"] + 1, span["start"] - at)
+        mark = F.when(span["kind"] >= 0, F.get(marks, span["kind"])).otherwise("")
+        apart = span["start"] >= at  # of overlapping spans the first names the mark
+        return F.greatest(at, span["stop"]), F.when(apart, F.array(gap, mark)).otherwise(F.array().cast("array<string>"))
 
-    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, step, finish)).otherwise(F.col(text))
+    needed = lambda at, last: F.substring(F.col(text), at + 1, last["start"] - at)
+    parts = _in_turn(F.array_append(F.array_sort(spans), end), step, "string", needed)
+    return F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(F.col(text))
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
@@ -198,6 +230,7 @@ def personal_data(spark: SparkSession, lake: str) -> DataFrame:
     names = F.array(*[F.lit(k) for k in (*KINDS, "word", "word")])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
     found = find_personal_data(read_table(spark, lake, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("entities", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    kinds = F.col("entities.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("entities")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("entities", "revealing"))).alias("spans"))

@@ -1,5 +1,6 @@
 """Main text, quality, benchmark leaks and personal data, on small texts made up for the tests."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -28,6 +29,15 @@ def test_main_text_leaves_out_what_surrounds_the_article(tree):
     assert main_text.main_text(page, tree) == "A title\nFirst & short line.\nSecond bold line."
 
 
+@pytest.mark.parametrize("holder", ["div class='site has-sidebar'><article", "article class='post comments-open'", "div class='content no-banner'"])
+def test_main_text_under_any_class_name(tree, holder):
+    text = "<h1>Title of the page</h1><p>" + "word " * 30 + "</p><ul><li><a href=/>Linked item one</a> is good</li></ul>"
+    page = f"<div class=sidebar><p>{'beside ' * 12}</p></div><{holder}>{text}</{'article' if 'article' in holder else 'div'}><div id=comments><article>{'no ' * 9}</article></div>"
+    if "article" not in holder:
+        page = page.replace("<article>", "").replace("</article>", "")
+    assert main_text.main_text(page, tree) == f"Title of the page\n{'word ' * 29}word\nLinked item one is good"
+
+
 def test_main_text_of_missing_and_empty_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "y"), (2, None, "", "y"), (3, "w", "<article><p>é😀</p></article>", "z")]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
@@ -114,6 +124,35 @@ def test_words_that_disclose_an_entity_are_taken_out(spark):
     assert privacy.remove_personal_data(docs.where("false")).count() == 0
 
 
+def test_words_that_meet_a_common_entity_by_chance_stay(spark):
+    # The address is made up for the test; a quarter of the texts have it.
+    rng = np.random.default_rng(3)
+    words = np.array([f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in ("la", "ro", "mi", "tu", "ne", "sa", "ki", "do")])
+    rows = [(i, " ".join([*rng.choice(words, 4), *(["info@site.org"] if i % 4 == 0 else [])])) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert docs.join(privacy.find_personal_data(docs).where("size(revealing) > 0"), "doc_id").count() == 0
+
+
+def test_time_grows_with_the_number_of_entities(spark):
+    n = 40_000  # made-up addresses; copying all earlier ones for each would take minutes
+    text = " ".join(f"u{i}@site.org" for i in range(n))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string").withColumn("spans", privacy.entity_spans("text"))
+    row = docs.select(F.size("spans").alias("n"), F.element_at("spans", -1)["stop"].alias("stop"), privacy.sanitised("text", F.col("spans")).alias("clean")).first()
+    assert (row.n, row.stop, row.clean) == (n, len(text), " ".join(["[EMAIL]"] * n))
+
+
+def test_digest_of_personal_data(spark, tmp_path):
+    # The text is made up for the test.
+    text = "é a@b.org, 10.0.0.1 and 4111 1111 1111 1111 or +49 (30) 1234567"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spans = sorted((m.start(), k, m.end()) for k, kind in enumerate(PLAIN) for m in re.finditer(PLAIN[kind], text) if _valid(kind, m.group()))
+    listed = ",".join(f"{list(PLAIN)[k]}:{a}:{b}" for a, k, b in spans)
+    got = {r.doc_id: r for r in privacy.personal_data(spark, str(tmp_path)).collect()}
+    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].n_phone, got[1].base_sha256, got[1].spans) == (1, 1, 1, 1, digest(listed), listed)
+    assert got[2].base_sha256 == digest("")
+
+
 def test_a_disclosing_name_may_open_or_close_a_text(spark):
     # Names and addresses are made up for the test.
     rows = [(i, f"Zamboni bob@site.org {w} plain text") for i, w in enumerate(["call", "use", "house"])]
