@@ -19,11 +19,13 @@ from menulake.plans.listings import LISTING_CTES
 
 
 def linked_ratings(reviews: DataFrame, base: DataFrame, by_user: bool = False) -> DataFrame:
-    """(id, date, ratings, n) of the curated reviews of each restaurant; ``by_user`` adds hashed_user_name."""
+    """(id, date, ratings, n) of the curated reviews of each restaurant, in one or more rows; ``by_user`` adds hashed_user_name."""
     user = [pseudonymize_user("user_name").alias("hashed_user_name")] if by_user else []
     facts = reviews.where(F.col("restaurant_name").isNotNull()).groupBy(
-        F.col("restaurant_name").alias("name"), review_date("timestamp").alias("date"),
-        lenient_float("ratings").alias("ratings"), *user).agg(F.count(F.lit(1)).alias("_reviews"))
+        F.col("restaurant_name").alias("name"), "timestamp", lenient_float("ratings").alias("ratings"), *user).agg(
+        F.count(F.lit(1)).alias("_reviews"))
+    # Dates are resolved once for all reviews of a phrase; depending on the count, no filter on them moves below it.
+    facts = facts.withColumn("date", F.when(F.col("_reviews") > 0, review_date("timestamp"))).drop("timestamp")
     listed = base.where(F.col("name").isNotNull()).groupBy("name", "id").agg(F.count(F.lit(1)).alias("_listings"))
     return facts.join(listed, "name").withColumn("n", F.col("_reviews") * F.col("_listings")).drop(
         "name", "_reviews", "_listings")
