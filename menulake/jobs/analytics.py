@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menulake.analytics import cuisines, dishes, mart, mentions, quality, ratings, terms
+from menulake.analytics import cube, cuisines, date_ranges, dishes, mart, mentions, misspelled, quality, ratings, terms
 from menulake.analytics.chains import chain_clusters
 from menulake.jobs.curation import raw_from_catalog
 from menulake.operators.similarity import near_duplicate_pairs
 from menulake.plans import listings as L
 from menulake.plans import menus as M
+from menulake.plans.extraction import review_entries
 from menulake.sources.tables import read_table, write_and_reload
 from menulake.workspace import run_folder
 
@@ -229,3 +230,19 @@ def rating_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review days and gaps between them per restaurant and month."""
     return ratings.review_gaps(_linked_ratings(spark, data_dir))
+
+
+def review_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review volume and rating by city, cuisine and month with all subtotals, written to the lake."""
+    rows = cube.review_cube(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "restaurant_info"))
+    return write_and_reload(rows, f"{run_folder(spark, 'review_cube')}/review_cube")
+
+
+def review_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each stored review can have been written, from the date phrases of all its fetches."""
+    return date_ranges.review_date_ranges(review_entries(read_table(spark, data_dir, "web_pages")))
+
+
+def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu and review names that no listing has, with the listing names one or two letters away."""
+    return misspelled.misspelled_names(*[read_table(spark, data_dir, t) for t in ("restaurant_info", "food_items", "reviews")])

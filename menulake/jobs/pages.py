@@ -9,9 +9,11 @@ from menulake.analytics.quality import latest_listing_per_url
 from menulake.functions.text import strip_tags
 from menulake.operators import frontier
 from menulake.operators.html import extract_records
+from menulake.plans import branches as B
 from menulake.plans import extraction as X
 from menulake.schemas import FOOD_ITEMS_COLUMNS, RESTAURANT_INFO_COLUMNS, REVIEWS_COLUMNS
 from menulake.sources.append import append_rows, number_after_max, with_appended
+from menulake.sources.publish import publish_tables
 from menulake.sources.tables import read_table, write_and_reload
 from menulake.workspace import run_folder
 
@@ -131,3 +133,12 @@ def new_and_changed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     status = F.when(is_new, "new").when(F.size(diffs) > 0, "changed").otherwise("unchanged")
     changed = F.when(is_new, F.array().cast("array<string>")).otherwise(F.array_sort(diffs))
     return joined.select("page_url", "pos", "url", status.alias("status"), changed.alias("changed_fields"))
+
+
+def curate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the restaurants, items and reviews of each branch, found by the addresses of its pages; return a summary."""
+    pages, branch = read_table(spark, data_dir, "web_pages"), B.branches(read_table(spark, data_dir, "restaurant_info"))
+    restaurants, items = B.branch_menus(branch, pages)
+    tables = {"restaurants": restaurants, "items": items, "reviews": B.branch_reviews(branch, pages)}
+    folder = publish_tables(spark, run_folder(spark, "curate_by_branch"), tables)
+    return B.branch_summary(*[spark.read.parquet(f"{folder}/{name}") for name in tables])

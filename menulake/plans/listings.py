@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menulake.functions.numbers import cost_for_one, orders_placed, stars
@@ -26,10 +26,14 @@ from menulake.operators.sequence import with_sequence
 BASE_COLUMNS = ["id", "name", "url", "discount_id", "orders_placed", "stars", "cost_for_one"]
 
 
+def is_offer(label: str) -> Column:
+    """Whether a discount text is an offer label (or NULL) and not a delivery time ending in ``min``."""
+    return ~F.coalesce(F.col(label).endswith("min"), F.lit(False))
+
+
 def discount_labels(listings: DataFrame) -> DataFrame:
     """Distinct discount labels, NULL counted once, without those ending in ``min``."""
-    labels = listings.select("discount").distinct()
-    return labels.where(~F.coalesce(F.col("discount").endswith("min"), F.lit(False)))
+    return listings.select("discount").distinct().where(is_offer("discount"))
 
 
 def discount_dimension(listings: DataFrame) -> DataFrame:
