@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menulake.analytics import also_reviewed as shared_reviewers
 from menulake.analytics import cube, cuisines, date_ranges, dishes, mart, mentions, misspelled, quality, ratings, terms
 from menulake.analytics.chains import chain_clusters
 from menulake.jobs.curation import raw_from_catalog
@@ -246,3 +247,8 @@ def review_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu and review names that no listing has, with the listing names one or two letters away."""
     return misspelled.misspelled_names(*[read_table(spark, data_dir, t) for t in ("restaurant_info", "food_items", "reviews")])
+
+
+def also_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each restaurant, the ten others whose reviewers overlap most with its own."""
+    return shared_reviewers.also_reviewed(read_table(spark, data_dir, "reviews"))

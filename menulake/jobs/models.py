@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from menulake.ml import complaint_themes as themes
 from menulake.ml import segments, text_models
 from menulake.plans import listings as L
 from menulake.plans import menus as M
@@ -39,3 +40,8 @@ def restaurant_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     restaurants = M.enrich_restaurants(read_table(spark, data_dir, "food_items"), base)
     features = write_and_reload(segments.restaurant_features(base, restaurants), f"{folder}/features")
     return segments.segment(features, model_path=f"{folder}/model")
+
+
+def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five themes of ten words each that poorly rated reviews use together."""
+    return themes.learn_themes(read_table(spark, data_dir, "reviews"), run_folder(spark, "complaint_themes"))
