@@ -1,7 +1,10 @@
 """Packing, the token store and the language model: exact round trips and plain arithmetic."""
 
+import math
 import os
+import random
 import zlib
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -109,3 +112,47 @@ def test_language_model_of_nothing(spark):
     model = language_model.train(spark.createDataFrame([], "text string"))
     docs = spark.createDataFrame([(1, "a b", 0.5), (2, None, 0.5)], "doc_id long, text string, score double")
     assert [(r.n_tokens, r.n_known) for r in language_model.score_texts(docs, model).orderBy("doc_id").collect()] == [(3, 0), (1, 0)]
+
+
+def plain_scores(train, text, order):
+    """log10 probability of ``text`` by word counts alone and by the interpolated model, from dictionaries."""
+    split = lambda t: [*t.lower().split(), "</s>"]
+    grams = lambda t: list(zip(*[[*["<s>"] * (order - 1), *split(t)][i:] for i in range(order)]))
+    counts = {order: Counter(g for t in train for g in grams(t))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter()
+        for g, c in counts[n + 1].items():
+            if g[-1] != "<s>":
+                counts[n][g[1:]] += c if g[1] == "<s>" else 1
+    discounts, after = {}, defaultdict(list)
+    for n, level in counts.items():
+        n1, n2, n3, n4 = (max(1, sum(c == k for c in level.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        raw = 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3
+        discounts[n] = [0, *[min(max(d, 0), most) for d, most in zip(raw, (0.95, 1.9, 2.85))]]
+        for g, c in level.items():
+            after[g[:-1]].append(c)
+    words = Counter(w for t in train for w in split(t))
+    base = sum(math.log10((words[w] + 0.1) / (words.total() + 0.1 * (len(words) + 1))) for w in split(text))
+
+    def probability(g):
+        if not g:
+            return 1 / (len(words) + 1)
+        follow, d = after[g[:-1]], discounts[len(g)]
+        if not follow:
+            return probability(g[1:])
+        c = counts[len(g)][g]
+        return (max(c - d[min(c, 3)], 0) + sum(d[min(f, 3)] for f in follow) * probability(g[1:])) / sum(follow)
+
+    return base, sum(math.log10(probability(g)) for g in grams(text))
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_a_plain_one(spark, order):
+    rng = random.Random(order)
+    texts = [" ".join(f"w{min(int(rng.paretovariate(0.7)), 60)}" for _ in range(rng.randrange(12))) for _ in range(150)]
+    unseen = ["w1 w2 w3 never w1", "W1 w1 w1 w1", "", "never seen", "w2 w1 w5 w1 w2 w9"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5), order, shard_chars=200)
+    got = model.score(texts[:30] + unseen)
+    want = [plain_scores(texts, t, order) for t in texts[:30] + unseen]
+    np.testing.assert_allclose(got[:, 2:], want, rtol=1e-9)
