@@ -62,7 +62,7 @@ def _gram_keys(columns: np.ndarray) -> np.ndarray:
 
 def _added(words: np.ndarray, sums: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order with their words, and the sums of their rows."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return words[:, order[first]], np.add.reduceat(sums[order], first, axis=0) if len(keys) else sums, keys[first]
@@ -100,10 +100,14 @@ def _split(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
 
 
 def _packed(table: str, bits: int, words: np.ndarray, sums: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard of the sorted keys: its sequences in order, the first two words as differences, and their sums."""
+    """One row for each shard of the sorted keys: its sequences, the first two words as differences, and their sums.
+
+    Sequences are in the order of those two words, which keeps differences small; with numbers of over 32 bits they are
+    only less small.
+    """
     rows = []
     for shard, a, b in _split(keys, bits):
-        order = a + np.lexsort(words[::-1, a:b])
+        order = a + np.argsort(words[0, a:b] << np.uint64(32) | words[min(1, len(words) - 1), a:b])
         part = words[:, order]
         starts = _starts(part[0])
         if len(part) > 1:
@@ -196,11 +200,10 @@ class HashTable:
             different, starts, known, codes = opened
             bucket, want = self._places(keys[a:b])
             low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
-            high = end.copy()
-            while (open_ := low < high).any():  # halves all ranges at once
-                middle = (low + high) // 2
-                less = open_ & (known[np.minimum(middle, len(known) - 1)] < want)
-                low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+            step = 1 << int((end - low).max()).bit_length()
+            while step := step >> 1:  # halves all ranges at once
+                after = low + step
+                low = np.where((after <= end) & (known[np.minimum(after, len(known)) - 1] < want), after, low)
             at = np.minimum(low, len(known) - 1)
             hit = (low < end) & (known[at] == want)
             out[a:b][hit] = different.reshape(-1, self.columns)[codes[at[hit]]]
@@ -264,16 +267,19 @@ class KneserNey:
         count, numbers = _numbered(self.tables["words"], tokens)
         base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.known + 1)))
         grams = _grams(numbers, lengths, self.order)
-        p = self.even
+        p, context = self.even, None
         for n, discount in enumerate(self.discounts, 1):
-            seen = self.tables[f"grams{n}"].find_columns(grams[-n:])[:, 0]
+            found = self.tables[f"grams{n}"].find_columns(grams[-n:])
+            seen = found[:, 0]
             left = np.maximum(seen - discount[np.minimum(seen, 3).astype(int)], 0)
             if n == 1:
                 p = left / max(1.0, self.kinds) + p
             else:
-                context = self.tables[f"grams{n - 1}"].find_columns(grams[-n:-1])
                 total = np.maximum(context[:, 1], 1)
                 p = left / total + np.where(context[:, 1] > 0, context[:, 2:] @ discount[1:] / total, 1.0) * p
+            if n < self.order:  # the words before a token are the sequence that ends one token earlier
+                context = np.roll(found, 1, axis=0)
+                context[starts] = self.tables[f"grams{n}"].find_columns(np.full((n, 1), START))
         return np.stack([lengths, np.add.reduceat((count > 0).astype(float), starts), np.add.reduceat(base, starts),
                          np.add.reduceat(np.log10(p), starts)], axis=1)
 
