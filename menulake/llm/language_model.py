@@ -68,10 +68,18 @@ def _added(words: np.ndarray, sums: np.ndarray, keys: np.ndarray) -> tuple[np.nd
     return words[:, order[first]], np.add.reduceat(sums[order], first, axis=0) if len(keys) else sums, keys[first]
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys, and the place of each key among them."""
+    found = pa.array(keys).dictionary_encode()  # by hashing, which is faster than sorting
+    return found.dictionary.to_numpy(), found.indices.to_numpy()
+
+
 def _coded(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different rows of ``sums``, and the place of each row among them."""
-    _, first, codes = np.unique(_gram_keys(np.ascontiguousarray(sums.T).view(np.uint64)), return_index=True, return_inverse=True)
-    return sums[first], codes.astype(np.min_scalar_type(max(0, len(first) - 1)))
+    different, codes = _distinct(_gram_keys(np.ascontiguousarray(sums.T).view(np.uint64)))
+    row = np.empty(len(different), np.int64)
+    row[codes] = np.arange(len(codes))
+    return sums[row], codes.astype(np.min_scalar_type(max(0, len(row) - 1)))
 
 
 def _squeezed(a: np.ndarray) -> bytes:
@@ -211,8 +219,11 @@ class HashTable:
 
     def find_columns(self, columns: np.ndarray) -> np.ndarray:
         """The numbers of each column of word numbers (of word hashes in the table of words)."""
-        keys, at = np.unique(_gram_keys(columns), return_inverse=True)
-        return self.find(keys)[at]
+        keys, at = _distinct(_gram_keys(columns))
+        order = np.argsort(keys)
+        numbers = np.empty((len(keys), self.columns))
+        numbers[order] = self.find(keys[order])
+        return numbers[at]
 
 
 def _numbered(words: HashTable, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -309,8 +320,7 @@ def train(docs: DataFrame, order: int = 3, shard_chars: int = 1 << 24) -> Kneser
         def packed() -> pa.RecordBatch:
             found = np.concatenate(held, axis=1)
             held.clear()
-            keys, first, n = np.unique(_gram_keys(found), return_index=True, return_counts=True)
-            return _packed(table, bits, found[:, first], n[:, None].astype(np.float64), keys)
+            return _packed(table, bits, *_added(found, np.ones((found.shape[1], 1)), _gram_keys(found)))
 
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
