@@ -5,6 +5,9 @@ each, so names are joined on digests of what remains.  A name of n letters has a
 such remainders; long names are therefore joined on thirds instead: two edits leave one of
 the three thirds of a name as it is, moved by at most two places.  Either way only names
 that are close to each other meet, and their exact distance decides.
+
+A name's remainders take hundreds of times its own space, which Spark's estimates don't see.
+The joins are therefore merge joins by hint: no side is ever gathered for a broadcast.
 """
 
 from __future__ import annotations
@@ -53,7 +56,8 @@ def _possible_thirds(norm: str) -> Column:
 def close_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """(_left, _right, distance): all pairs of the distinct names ``_left`` and ``_right`` at distance 1 or 2."""
     def met(a: DataFrame, b: DataFrame, a_keys: Column, b_keys: Column) -> DataFrame:
-        return a.select("_left", F.explode(a_keys).alias("_key")).join(b.select("_right", F.explode(b_keys).alias("_key")), "_key").drop("_key")
+        keyed = b.select("_right", F.explode(b_keys).alias("_key")).hint("merge")
+        return a.select("_left", F.explode(a_keys).alias("_key")).join(keyed, "_key").drop("_key")
 
     short = met(left.where(F.length("_left") < LONG + EDITS), right.where(F.length("_right") < LONG), _remainders("_left"), _remainders("_right"))
     long = met(left.where(F.length("_left") >= LONG - EDITS), right.where(F.length("_right") >= LONG), _possible_thirds("_left"), _own_thirds("_right"))
@@ -72,7 +76,7 @@ def misspelled_names(listings: DataFrame, food_items: DataFrame, reviews: DataFr
         F.count(F.lit(1)).alias("n_rows")).withColumn("source", F.lit(source))
     sources = named(food_items, "menu", "name").unionByName(named(reviews, "review", "restaurant_name")).withColumn(
         "_left", normal_name(F.col("source_name")))
-    unknown = sources.join(listed, F.col("_left") == F.col("_right"), "left_anti")
+    unknown = sources.join(listed.hint("merge"), F.col("_left") == F.col("_right"), "left_anti")
     pairs = close_names(unknown.select("_left").distinct(), listed.select("_right").distinct())
-    return unknown.join(pairs, "_left").join(listed, "_right").select("source", "source_name", "listing_name", "distance", "n_rows")
+    return unknown.join(pairs.hint("merge"), "_left").join(listed.hint("merge"), "_right").select("source", "source_name", "listing_name", "distance", "n_rows")
 
