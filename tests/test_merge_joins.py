@@ -1,6 +1,7 @@
 """Joins of tables that grow with the lake must not gather a side for a broadcast, however small Spark takes it to be."""
 
 from menulake.analytics.misspelled import misspelled_names
+from menulake.operators.similarity import near_duplicate_pairs
 
 
 def plan_of(df) -> str:
@@ -15,3 +16,10 @@ def test_misspelled_names_are_found_without_broadcast(spark):
     assert "Broadcast" not in plan_of(found)
     assert sorted((r.source, r.listing_name, r.distance) for r in found.collect()) == [
         ("menu", "Blue Oven", 1), ("review", "The Very Long Name of a Restaurant by the River", 1)]
+
+
+def test_near_duplicates_are_found_without_broadcast(spark):
+    text = "the masala dosa was crisp and the chutney fresh and cold as always on a monday"
+    pairs = near_duplicate_pairs(spark.createDataFrame([(text,), (f"{text} <br/>",), ("something else that nobody else has said",)], "t string"), "t")
+    assert "Broadcast" not in plan_of(pairs)
+    assert [(r.text_a, r.text_b) for r in pairs.collect()] == [(text, f"{text} <br/>")]
