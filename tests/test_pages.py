@@ -4,8 +4,10 @@ import html as htmllib
 import json
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from menulake.operators import html
 from menulake.operators.html import extract, parse_html
 from menulake.plans import extraction as X
 
@@ -149,3 +151,16 @@ def test_menu_pages_round_trip(spark, data_root):
                  d["veg_non_veg"].translate(str.maketrans({'"': " ", ")": " ", "(": " "})) if d["veg_non_veg"] else " ")
                 for p, d in enumerate(rows)]
         assert got == want
+
+
+def test_records_of_many_pages_come_a_few_pages_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"url": [f"/{i}" for i in range(150)], "html": [None] + ["<p>a</p><p>b</p>"] * 149})
+    alive = []
+    item = pa.struct([("pos", pa.int32()), ("text", pa.string())])
+    parse = lambda h: alive.append(h) or html.extract(h, {"tag": "p"}, [{"name": "text", "sel": {"tag": "p"}, "take": "text"}])
+    parts = html.record_batches(batch, ["url"], "html", parse, item)
+    first = next(parts)
+    assert len(alive) == first.num_rows == html.PAGES_AT_ONCE < 150
+    rows = pa.Table.from_batches([first, *parts]).to_pylist()
+    assert [r["url"] for r in rows] == [f"/{i}" for i in range(150)] and rows[0]["_records"] == []
+    assert all([x["pos"] for x in r["_records"]] == [0, 1] for r in rows[1:])
