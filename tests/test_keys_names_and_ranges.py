@@ -153,7 +153,7 @@ def test_daily_refresh_equals_a_rebuild(spark, data_root, tmp_path, sf):
         frames = {name: spark.createDataFrame(rows, raw_schema(name)) for name, rows in raw.items()}
         return {name: Counter(map(tuple, df.collect())) for name, df in refresh.curated_rows(frames, keys, str(tmp_path / os.urandom(4).hex())).items()}
 
-    before, want = curated(), {}
+    before, want, states = curated(), {}, {}
     for day in sorted({r.event_time.date() for r in lines}):
         last = {}
         for r in sorted((r for r in lines if r.event_time.date() == day), key=lambda r: (r.event_time, r.object_key, r.line_no)):
@@ -162,7 +162,7 @@ def test_daily_refresh_equals_a_rebuild(spark, data_root, tmp_path, sf):
             raw[name] = [r for r in raw[name] if (name, r[0]) not in last] + [r for (t, _), r in last.items() if t == name]
         after = curated()
         want |= {(day, n): (after[n].total(), (after[n] - before[n]).total(), (before[n] - after[n]).total()) for n in after}
-        before = after
+        before = states[day] = after
     got = {(r.run_date, r.table_name): tuple(r)[2:] for r in report}
     assert {k: v for k, v in got.items() if k[1] != "discounts"} == want and want
     assert max(v[0] for k, v in got.items() if k[1] == "discounts") == keys.count()
@@ -170,4 +170,28 @@ def test_daily_refresh_equals_a_rebuild(spark, data_root, tmp_path, sf):
         written = spark.read.parquet(published_folders(spark, f"{target}/lake", name)[0]).drop("_bucket")
         stored = read_buckets(spark, f"{target}/lake", name, written.schema)
         assert Counter(map(tuple, stored.collect())) == rows
+    for day, tables in states.items():
+        assert {name: Counter(map(tuple, refresh.Lake(spark, f"{target}/lake", 8).after(name, day).collect())) for name in tables} == tables
     assert sorted(refresh.daily_lake_refresh(spark, lake, target, buckets=8).collect()) == sorted(report)
+
+
+def test_more_days_take_no_more_jobs(spark, tmp_path):
+    """One listing changes its name each day, made up for the test, so its menu comes and goes."""
+    given = {"restaurant_info": [(1, "A"), (2, "B")], "food_items": [(1, "A"), (1, "A")], "reviews": [(1, "B")]}
+    jobs = {}
+    for days in (2, 6):
+        lake = str(tmp_path / f"given{days}")
+        for name, rows in given.items():
+            rest = len(RAW_TABLE_COLUMNS[name]) - 2
+            spark.createDataFrame([(*r, *[None] * rest) for r in rows], raw_schema(name)).write.parquet(f"{lake}/{name}.parquet")
+        fields = "|".join(["\\N"] * (len(RAW_TABLE_COLUMNS["restaurant_info"]) - 2))
+        landed = [(f"restaurant_info/{d}.csv", "b", "put", dt.datetime(2023, 2, d, 12), 1, f'"1"|"{"AC"[d % 2]}"|{fields}') for d in range(1, days + 1)]
+        spark.createDataFrame(landed, "object_key string, bucket string, event_name string, event_time timestamp, size long, body string").write.parquet(
+            f"{lake}/landed_objects.parquet")
+        spark.sparkContext.setJobGroup(lake, lake)
+        report = refresh.daily_lake_refresh(spark, lake, str(tmp_path / f"lake{days}"), buckets=2).where("table_name = 'items'").collect()
+        jobs[days] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(lake))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(tuple(r) for r in report) == [
+            (dt.date(2023, 2, d), "items", *((0, 0, 2) if d % 2 else (2, 2, 0))) for d in range(1, days + 1)]
+    assert 0 < jobs[6] < jobs[2] + 20
