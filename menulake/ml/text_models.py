@@ -3,7 +3,8 @@
 Features are hashed word counts (no vocabulary has to be collected on the driver), with
 optional hashed bigrams; models are Spark ML logistic and linear regressions.  Test
 rows are the labelled rows whose id is divisible by 5; models never see them in
-training.  Each trained pipeline is saved with its test metric.
+training.  Each trained pipeline is saved with its test metric.  Training passes over its
+rows several times, so their features are worked out once and stored beside the model.
 """
 
 from __future__ import annotations
@@ -37,6 +38,14 @@ def _is_test(id_col: str = "id"):
     return F.pmod(F.col(id_col), F.lit(5)) == 0
 
 
+def _fit(stages: list, train: DataFrame, path: str) -> tuple[PipelineModel, DataFrame]:
+    """The pipeline of ``stages`` fitted to ``train``, and the labels and features stored at ``path`` that its last stage learned from."""
+    before = Pipeline(stages=stages[:-1]).fit(train)
+    features = F.col("features").alias("features", metadata={})  # else each file would describe every one of them
+    stored = write_and_reload(before.transform(train).select("label", features), path)
+    return PipelineModel(before.stages + [stages[-1].fit(stored)]), stored
+
+
 def save_metrics(model_path: str, spark, metrics: dict) -> None:
     """Store a model's test metrics beside it."""
     spark.createDataFrame([tuple(metrics.values())], list(metrics.keys())).coalesce(1).write.mode(
@@ -50,8 +59,7 @@ def train_review_type(reviews: DataFrame, model_path: str) -> tuple[DataFrame, f
     train, test = labelled.where(~_is_test()), labelled.where(_is_test())
     indexer = StringIndexer(inputCol="type", outputCol="label", stringOrderType="frequencyDesc")
     lr = LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.0, family="multinomial")
-    pipe = Pipeline(stages=[indexer] + _text_features("reviews") + [lr])
-    model = pipe.fit(train)
+    model, _ = _fit([indexer] + _text_features("reviews") + [lr], train, f"{model_path}_features")
     labels = model.stages[0].labels
     out = model.transform(test)
     out = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(out)
@@ -68,8 +76,8 @@ def train_review_rating(reviews: DataFrame, model_path: str) -> tuple[DataFrame,
         F.col("reviews").isNotNull() & (F.col("reviews") != "") & F.col("label").isNotNull())
     train, test = labelled.where(~_is_test()), labelled.where(_is_test())
     lr = LinearRegression(maxIter=25, regParam=0.3, elasticNetParam=0.0)
-    model = Pipeline(stages=_text_features("reviews", bigrams=True) + [lr]).fit(train)
-    mean = train.agg(F.avg("label")).first()[0]
+    model, stored = _fit(_text_features("reviews", bigrams=True) + [lr], train, f"{model_path}_features")
+    mean = stored.agg(F.avg("label")).first()[0]
     pred = model.transform(test).select("id", F.col("prediction").alias("predicted"), "label")
     pred = write_and_reload(pred, f"{model_path}_predictions")
     m = pred.agg(F.sqrt(F.avg((F.col("predicted") - F.col("label")) ** 2)).alias("rmse"),
@@ -88,7 +96,7 @@ def train_veg_flag(food_items: DataFrame, model_path: str) -> tuple[DataFrame, f
     labelled = F.col("veg_non_veg").isin("veg", "non-veg")
     train = rows.where(labelled & ~_is_test()).withColumn("label", (F.col("veg_non_veg") == "veg").cast("double"))
     lr = LogisticRegression(maxIter=25, regParam=0.001)
-    model = Pipeline(stages=_text_features("text") + [lr]).fit(train)
+    model, _ = _fit(_text_features("text") + [lr], train, f"{model_path}_features")
     targets = rows.where((labelled & _is_test()) | ~labelled | F.col("veg_non_veg").isNull())
     pred = model.transform(targets).select(
         "id", "veg_non_veg", F.when(F.col("prediction") == 1.0, "veg").otherwise("non-veg").alias("predicted"))

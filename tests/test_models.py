@@ -30,3 +30,18 @@ def test_veg_classifier_accuracy(spark, data_root, tmp_path):
     pred, acc = tm.train_veg_flag(fi, str(tmp_path / "m"))
     assert acc >= 0.95
     assert pred.select("predicted").distinct().count() <= 2
+
+
+def test_rating_regressor_reads_its_texts_once_for_training(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    rows = [(i, f"{'good' if i % 3 else 'bad'} food {i % 7}", "5" if i % 3 else "1") for i in range(200)]  # made up for the test
+    reviews = spark.createDataFrame(rows, "id long, reviews string, ratings string")
+    pred, _, _ = tm.train_review_rating(reviews.mapInArrow(counted, reviews.schema), str(tmp_path / "model"))
+    assert pred.count() == 40
+    assert read.value <= 2 * len(rows)  # once for training, once for the test rows
