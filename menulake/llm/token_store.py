@@ -112,8 +112,8 @@ class WaveletMatrix:
             bit = np.unpackbits(self.planes[level], count=self.size).view(bool)
             zeros = self.size - int(self.ranks[level, -1])
             before = np.empty_like(ids)
-            before[~bit] = ids[:zeros]
-            before[bit] = ids[zeros:] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
+            before[np.flatnonzero(~bit)] = ids[:zeros]
+            before[np.flatnonzero(bit)] = ids[zeros:] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
             ids = before
         return ids
 

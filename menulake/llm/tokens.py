@@ -45,9 +45,15 @@ class PieceEncoder:
     def __init__(self, path: str, max_pieces: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_pieces = max_pieces
+        self.widths = None  # bytes of each id's text, where ids stand for the bytes of the text as it is
+        if self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and not self.tokenizer.pre_tokenizer.add_prefix_space:
+            vocabulary = self.tokenizer.get_vocab()
+            self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.widths[list(vocabulary.values())] = [len(t) for t in vocabulary]  # one letter for each byte
         self._forget()
 
     def _forget(self) -> None:
@@ -64,14 +70,16 @@ class PieceEncoder:
         runs, apart = [], []
         for k, p in enumerate(pieces):
             (runs if p[0] in WHITE and p[-1] not in WHITE and "<" not in p else apart).append(k)
-        stop = np.cumsum([len(pieces[k]) for k in runs], dtype=np.int64)
+        length = len if self.widths is None else lambda piece: len(piece.encode())
+        stop = np.cumsum([length(pieces[k]) for k in runs], dtype=np.int64)
         texts = ["".join([pieces[k] for k in runs[at:at + JOINED]]) for at in range(0, len(runs), JOINED)]
         flat, counts, before = [], [np.zeros(0, np.int64)], 0
         for at, e in zip(range(0, len(runs), JOINED), self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-            places = np.array([end for _, end in e.offsets], np.int64)
+            ids = e.ids
+            places = np.array([end for _, end in e.offsets], np.int64) if self.widths is None else np.cumsum(self.widths[ids])
             counts.append(np.diff(np.searchsorted(places, stop[at:at + JOINED] - before, side="right"), prepend=0))
             before = stop[min(at + JOINED, len(runs)) - 1]
-            flat += e.ids
+            flat += ids
         alone = [e.ids for e in self.tokenizer.encode_batch_fast([pieces[k] for k in apart], add_special_tokens=False)]
         counts.append(np.array([len(ids) for ids in alone], np.int64))
         flat += [i for ids in alone for i in ids]
@@ -89,7 +97,7 @@ class PieceEncoder:
         gc.disable()  # millions of short strings live briefly here, none of them in cycles
         try:
             number = self.numbers.__getitem__
-            parts = [np.array([number(p) for p in PIECE.findall(t)], np.int64) for t in texts]
+            parts = [np.fromiter(map(number, found), np.int64, len(found)) for found in map(PIECE.findall, texts)]
             new, self.numbers.new = self.numbers.new, []
             if new:
                 self._learn(new)
