@@ -24,6 +24,13 @@ def test_skew_safe_join_equals_join(spark):
         assert got == want
 
 
+def test_skew_safe_join_computes_columns_once(spark):
+    big = spark.createDataFrame([(i, "hot") for i in range(20)], "i int, k string").withColumn("v", F.regexp_replace("k", "o", "a"))
+    small = spark.createDataFrame([("hot", 1)], "k2 string, w int")
+    plan = skew_safe_join(big, small, "k", "k2")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == plan.count("xxhash64(") == 1
+
+
 def test_top_k_equals_window(spark):
     rng = random.Random(2)
     df = spark.createDataFrame([(rng.choice("xyz"), i, rng.randint(0, 30)) for i in range(300)], "g string, i int, v int")
